@@ -43,12 +43,20 @@ def statement(name: str) -> str:
 
     visit(name)
     deps = order[:-1]
-    body = _text(name).strip().rstrip(";")
+    body = _body(name)
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_text(d).strip().rstrip(';')}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
+    if re.match(r"WITH\s", body, re.IGNORECASE):
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
 
 
+def _body(name: str) -> str:
+    """The statement without comment lines or a trailing semicolon."""
+    lines = [ln for ln in _text(name).splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
 def all_statements() -> dict[str, str]:
     return {n: statement(n) for n in names()}
