@@ -14,29 +14,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def newest_first(order_col: str, tie_cols: Sequence[str]) -> list[Column]:
+def newest_first(order_col: str, ties: Sequence[str | Column]) -> list[Column]:
     """Sort order: newest date first (NULL dates last), then the tie-break
-    columns ascending with NULL first, so the winner is deterministic."""
-    return [F.col(order_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_cols]]
+    values ascending with NULL first, so the winner is deterministic."""
+    return [F.col(order_col).desc_nulls_last(),
+            *[(F.col(t) if isinstance(t, str) else t).asc_nulls_first() for t in ties]]
 
 
 def latest_per_key(df: DataFrame, key_cols: Sequence[str], order_col: str,
-                   tie_cols: Sequence[str] | None = None) -> DataFrame:
+                   ties: Sequence[str | Column] | None = None) -> DataFrame:
     """One row per key (NULL keys form one group): the row with the latest
     ``order_col``; NULL dates rank below every date.  Ties are broken by
-    ``tie_cols`` (default: every other column)."""
-    if tie_cols is None:
-        tie_cols = [c for c in df.columns if c not in (*key_cols, order_col)]
-    w = Window.partitionBy(*key_cols).orderBy(*newest_first(order_col, tie_cols))
+    ``ties``, columns or expressions (default: every other column)."""
+    if ties is None:
+        ties = [c for c in df.columns if c not in (*key_cols, order_col)]
+    w = Window.partitionBy(*key_cols).orderBy(*newest_first(order_col, ties))
     return (df.withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1)
             .drop("_rank"))
 
 
 def superseded_rows(df: DataFrame, key_cols: Sequence[str], order_col: str,
-                    tie_cols: Sequence[str] | None = None) -> DataFrame:
+                    ties: Sequence[str | Column] | None = None) -> DataFrame:
     """The rows that ``latest_per_key`` drops, repeats included: every row
     minus one copy of each kept row (a multiset difference, which groups
     by whole rows and so spreads a hot key over its distinct records)."""
-    kept = latest_per_key(df, key_cols, order_col, tie_cols)
+    kept = latest_per_key(df, key_cols, order_col, ties)
     return df.exceptAll(kept)

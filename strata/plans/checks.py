@@ -27,7 +27,7 @@ from strata.operators.quality import (
     padded_values,
     rows_where,
 )
-from strata.plans.silver import CUSTOMER_TIE_COLUMNS, DEFAULT_AS_OF
+from strata.plans.silver import DEFAULT_AS_OF, customer_ties
 from strata.sources import schemas
 
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
@@ -248,7 +248,7 @@ def dq_sales_parse_failures(bronze_sales: DataFrame) -> DataFrame:
 def superseded_customer_rows(crm_cust_info: DataFrame) -> DataFrame:
     """Bronze customer records that deduplication drops."""
     return superseded_rows(crm_cust_info.select(*schemas.CRM_CUST_INFO.names), ["cst_id"],
-                           "cst_create_date", CUSTOMER_TIE_COLUMNS)
+                           "cst_create_date", customer_ties())
 
 
 def _unpivot_columns(df: DataFrame, table: str, columns: list[str], value_name: str = "value") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -38,25 +38,43 @@ from strata.sources import schemas
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
-CUSTOMER_TIE_COLUMNS = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+CUSTOMER_TEXT_COLUMNS = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
-def cleanse_customers(df: DataFrame) -> DataFrame:
+def customer_rules() -> dict[str, Column]:
     """Row-level customer rules: trimmed names, labelled codes."""
-    return df.select(
-        "cst_id", "cst_key",
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
-        map_marital_status("cst_marital_status").alias("cst_marital_status"),
-        map_crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date")
+    return {
+        "cst_key": F.col("cst_key"),
+        "cst_firstname": trim_spaces("cst_firstname"),
+        "cst_lastname": trim_spaces("cst_lastname"),
+        "cst_marital_status": map_marital_status("cst_marital_status"),
+        "cst_gndr": map_crm_gender("cst_gndr"),
+    }
+
+
+def customer_ties() -> list[Column]:
+    """Tie-break among records of one id dated alike: the cleansed values,
+    then the raw ones.  Records that cleanse alike give the same silver row,
+    so cleansing before or after deduplication yields the same table."""
+    rules = customer_rules()
+    return [*[rules[c] for c in CUSTOMER_TEXT_COLUMNS], *[F.col(c) for c in CUSTOMER_TEXT_COLUMNS]]
+
+
+def cleanse_customers(df: DataFrame) -> DataFrame:
+    rules = customer_rules()
+    return df.select("cst_id", *[rules[c].alias(c) for c in CUSTOMER_TEXT_COLUMNS], "cst_create_date")
+
+
+def newest_customer_records(crm_cust_info: DataFrame) -> DataFrame:
+    """The raw record that wins for each customer id."""
+    return latest_per_key(crm_cust_info.select(*schemas.CRM_CUST_INFO.names), ["cst_id"],
+                          "cst_create_date", customer_ties())
 
 
 def silver_customers(crm_cust_info: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One cleaned row per customer id, the newest record winning."""
-    newest = latest_per_key(crm_cust_info.select(*schemas.CRM_CUST_INFO.names), ["cst_id"],
-                            "cst_create_date", CUSTOMER_TIE_COLUMNS)
-    return cleanse_customers(newest).withColumn("dwh_create_date", as_timestamp_ntz(as_of))
+    return (cleanse_customers(newest_customer_records(crm_cust_info))
+            .withColumn("dwh_create_date", as_timestamp_ntz(as_of)))
 
 
 def silver_products(crm_prd_info: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
