@@ -31,6 +31,7 @@ STATUS_REJECTED = "rejected"
 
 INTEGER_TEXT = r"^-?[0-9]+$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,8 @@ def _parsed(value: Column, data_type: T.DataType) -> Column:
         return F.when(value.rlike(INTEGER_TEXT), value.try_cast(data_type))
     if isinstance(data_type, T.DateType):
         return F.when(value.rlike(DATE_TEXT), F.try_to_date(value, "yyyy-MM-dd"))
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.when(value.rlike(TIMESTAMP_TEXT), value.try_cast(data_type))
     return value
 
 
@@ -69,6 +72,25 @@ def _fits(value: Column, parsed: Column, column: schemas.Column) -> Column:
     return value.isNull() | ok
 
 
+def parse_text(text: Column, layout: Layout) -> tuple[Column, list[Column]]:
+    """Verdict and typed values for one comma-separated line of ``layout``.
+
+    Returns ``(reason, typed)``: ``reason`` is NULL for a good line, else
+    ``field_count`` or ``bad_value``; ``typed`` holds one column per layout
+    column (NULL where the field is empty or does not parse).
+    """
+    fields = F.split(text, ",", -1)
+    cols = layout.columns
+    values = [_field_value(fields, i) for i in range(len(cols))]
+    parsed = [_parsed(v, c.type) for v, c in zip(values, cols)]
+    values_ok = F.lit(True)
+    for v, p, c in zip(values, parsed, cols):
+        values_ok = values_ok & _fits(v, p, c)
+    reason = (F.when(F.size(fields) != len(cols), F.lit(REASON_FIELD_COUNT))
+              .when(~values_ok, F.lit(REASON_BAD_VALUE)))
+    return reason, [p.cast(c.type).alias(c.name) for p, c in zip(parsed, cols)]
+
+
 def parse_lines(lines: DataFrame, fmt: ExtractFormat, strip_carriage_return: bool = True) -> DataFrame:
     """Every line of the format's files with its verdict.
 
@@ -78,21 +100,11 @@ def parse_lines(lines: DataFrame, fmt: ExtractFormat, strip_carriage_return: boo
     mine = lines.filter(F.col("file_name").startswith(fmt.file_prefix))
     line = F.col("line")
     text = F.regexp_replace(line, r"\r\z", "") if strip_carriage_return else line
-    fields = F.split(text, ",", -1)
-    cols = fmt.layout.columns
-    values = [_field_value(fields, i) for i in range(len(cols))]
-    parsed = [_parsed(v, c.type) for v, c in zip(values, cols)]
-    count_ok = F.size(fields) == len(cols)
-    values_ok = F.lit(True)
-    for v, p, c in zip(values, parsed, cols):
-        values_ok = values_ok & _fits(v, p, c)
+    verdict, typed = parse_text(text, fmt.layout)
     is_data = (F.col("line_no") != 1) & (text != "")
-    reason = (F.when(~is_data, F.lit(None))
-              .when(~count_ok, F.lit(REASON_FIELD_COUNT))
-              .when(~values_ok, F.lit(REASON_BAD_VALUE)))
-    out = mine.select(
-        "file_name", "line_no", "line", is_data.alias("is_data"), reason.alias("reason"),
-        *[p.cast(c.type).alias(c.name) for p, c in zip(parsed, cols)])
+    reason = F.when(is_data, verdict)
+    out = mine.select("file_name", "line_no", "line", is_data.alias("is_data"),
+                      reason.alias("reason"), *typed)
     return out.withColumn("is_bad", F.col("reason").isNotNull())
 
 

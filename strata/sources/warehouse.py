@@ -25,10 +25,6 @@ from strata.sources.workspace import new_run_folder
 LAYERS = ("bronze", "silver", "gold", "audit", "staging")
 
 
-class TextTooLong(ValueError):
-    """A value exceeds its column's declared length."""
-
-
 def _ident(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain identifier: {name!r}")
@@ -39,6 +35,16 @@ def _sql_path(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+@dataclass
+class Staged:
+    layer: str
+    table: str
+    location: str
+    rows: int
+    metrics: dict
+    seconds: float
+
+
 @dataclass
 class Published:
     table: str
@@ -98,21 +104,45 @@ class Warehouse:
             cols.append(value.alias(c.name))
         return df.select(*cols)
 
-    def publish(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None,
-                enforce_lengths: bool = False, partition_by: list[str] | None = None) -> Published:
-        """Replace the table's rows with ``df`` (full refresh)."""
+    def write_version(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None,
+                      enforce_lengths: bool = False, partition_by: list[str] | None = None,
+                      metrics: list | None = None) -> Staged:
+        """Write ``df`` to a new version folder without publishing it.
+
+        ``metrics`` are extra aggregate columns observed on ``df`` during the
+        same job (for example counts of rejected rows); the row count is
+        always observed.
+        """
         started = time.monotonic()
         version = f"{self.root}/{layer}/{table}/v{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        observed = Observation(f"publish_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        data = self._conform(df, layout, enforce_lengths).observe(
-            observed, F.count(F.lit(1)).alias("rows"))
-        writer = data.write.mode("errorifexists")
+        observed = Observation(f"write_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        conformed = self._conform(df, layout, enforce_lengths)
+        conformed = conformed.observe(observed, F.count(F.lit(1)).alias("rows"))
+        extra = None
+        if metrics:
+            extra = Observation(f"metrics_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+            conformed = conformed.observe(extra, *metrics)
+        writer = conformed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
-        rows = int(observed.get.get("rows", 0) or 0)
-        self._point(layer, table, version)
-        return Published(table, version, rows, time.monotonic() - started)
+        values = dict(observed.get)
+        if extra is not None:
+            values.update(extra.get)
+        return Staged(layer, table, version, int(values.pop("rows", 0) or 0), values,
+                      time.monotonic() - started)
+
+    def commit(self, staged: Staged) -> Published:
+        """Point the table at a written version; readers switch at once."""
+        started = time.monotonic()
+        self._point(staged.layer, staged.table, staged.location)
+        return Published(staged.table, staged.location, staged.rows,
+                         staged.seconds + time.monotonic() - started)
+
+    def publish(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None,
+                enforce_lengths: bool = False, partition_by: list[str] | None = None) -> Published:
+        """Replace the table's rows with ``df`` (full refresh)."""
+        return self.commit(self.write_version(layer, table, df, layout, enforce_lengths, partition_by))
 
     def append(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None) -> int:
         """Add rows to the table's current version; the files become visible
