@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
@@ -131,3 +131,22 @@ def refresh_latest(current: DataFrame, incoming: DataFrame, key: str, order_col:
     untouched = current.join(touched, same_key, "left_anti")
     contenders = current.join(touched, same_key, "left_semi").unionByName(incoming)
     return untouched.unionByName(latest_per_key(contenders, [key], order_col, ties))
+
+
+def replay_in_order(initial_mark, rows: DataFrame, batch_col: str, date_col: str) -> DataFrame:
+    """Rows that high-water-mark appends keep when batches are applied one
+    after another in ``batch_col`` order, computed in one pass.
+
+    The mark before batch k is the larger of ``initial_mark`` and every
+    earlier batch's latest date, because a batch either appends its latest
+    row (raising the mark to it) or lies wholly at or below the mark.  So a
+    running maximum over one row per batch replaces the sequential loop.
+    """
+    per_batch = rows.groupBy(batch_col).agg(F.max(date_col).alias("_batch_max"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    floor = F.lit(initial_mark)
+    marks = per_batch.select(
+        batch_col, F.greatest(floor, F.coalesce(F.max("_batch_max").over(earlier), floor)).alias("_mark"))
+    return (rows.join(marks, batch_col)
+            .filter(F.col(date_col) > F.col("_mark"))
+            .drop("_mark"))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.operators.incremental import high_water_mark, replay_in_order
 from strata.sources import extracts
 from strata.sources.extracts import CUSTOMER_EXTRACT, EXTRACT_FORMATS, SALES_EXTRACT, ExtractFormat
 from strata.sources.schemas import Layout
@@ -45,8 +47,7 @@ def ingest_extracts(warehouse: Warehouse, lines: DataFrame, fmt: ExtractFormat,
     """
     parsed = extracts.parse_lines(lines, fmt, strip_carriage_return)
     summary = extracts.file_summary(parsed, fmt)
-    summary_rows = _append_or_publish(warehouse, "audit", SUMMARY_TABLE, summary)
-    del summary_rows
+    _append_or_publish(warehouse, "audit", SUMMARY_TABLE, summary)
     published_summary = warehouse.read("audit", SUMMARY_TABLE)
     mine = published_summary.filter(published_summary.kind == fmt.kind)
     accepted = extracts.accepted_rows(parsed, mine, fmt)
@@ -110,3 +111,47 @@ def ingest_extract_summary(spark: SparkSession, source_dir: str,
                            warehouse: Warehouse | None = None) -> DataFrame:
     """Per extract file: data lines, bad lines, lines loaded and status."""
     return _ingest_all(spark, source_dir, warehouse).read("audit", SUMMARY_TABLE)
+
+
+PROGRESS_TABLE = "applied_extract_files"
+REPLAY_TABLE = "replayed_lines"
+
+
+def replay_customer_files(warehouse: Warehouse, lines: DataFrame) -> int:
+    """Apply customer extract files to bronze customers one after another
+    in file name order with the high-water-mark rule.
+
+    Files already recorded as applied are skipped, so a restart resumes
+    after the last applied file.  The appended lines are recorded with
+    their file and line number; the append itself commits atomically.
+    """
+    parsed = extracts.parse_lines(lines, CUSTOMER_EXTRACT)
+    summary = extracts.file_summary(parsed, CUSTOMER_EXTRACT)
+    accepted = extracts.accepted_rows(parsed, summary, CUSTOMER_EXTRACT)
+    if warehouse.exists("audit", PROGRESS_TABLE):
+        done = warehouse.read("audit", PROGRESS_TABLE).select("file_name")
+        accepted = accepted.join(done, "file_name", "left_anti")
+    target = warehouse.read("bronze", CUSTOMER_EXTRACT.layout.name)
+    mark = high_water_mark(target, "cst_create_date")
+    appended = replay_in_order(mark, accepted, "file_name", "cst_create_date")
+    staged = warehouse.write_version("audit", REPLAY_TABLE, appended,
+                                     extracts.lineage_layout(CUSTOMER_EXTRACT))
+    replayed = warehouse.commit(staged)
+    warehouse.append("bronze", CUSTOMER_EXTRACT.layout.name,
+                     warehouse.read("audit", REPLAY_TABLE), CUSTOMER_EXTRACT.layout)
+    applied = summary.filter(F.col("status") == extracts.STATUS_LOADED).select("file_name")
+    _append_or_publish(warehouse, "audit", PROGRESS_TABLE, applied)
+    return replayed.rows
+
+
+def replay_customer_extract_files(spark: SparkSession, source_dir: str,
+                                  warehouse: Warehouse | None = None) -> DataFrame:
+    """Lines each customer extract file appended when the files are applied
+    in order to the bronze customers."""
+    wh = warehouse or Warehouse.create(spark, "replay")
+    if not wh.exists("bronze", CUSTOMER_EXTRACT.layout.name):
+        wh.publish("bronze", CUSTOMER_EXTRACT.layout.name,
+                   read_source(spark, source_dir, CUSTOMER_EXTRACT.layout.name),
+                   CUSTOMER_EXTRACT.layout)
+    replay_customer_files(wh, _extract_lines(spark, source_dir))
+    return wh.read("audit", REPLAY_TABLE)
