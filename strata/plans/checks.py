@@ -311,17 +311,14 @@ KEY_COLUMNS = {
 }
 
 
-def approx_distinct_keys(bronze: dict[str, DataFrame], relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-NULL keys, one aggregate per
-    table (sketches merge across tasks, so memory stays constant)."""
-    parts = []
-    for name, cols in KEY_COLUMNS.items():
-        stats = bronze[name].agg(*[F.approx_count_distinct(c, relative_error).alias(c) for c in cols])
-        parts.append(stats.select(F.explode(F.array(*[
-            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col(c).cast("double").alias("approx_distinct")) for c in cols
-        ])).alias("p")).select("p.*"))
-    out = parts[0]
+def approx_distinct_keys(bronze: dict[str, DataFrame], relative_error: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimates of distinct non-NULL keys per table and
+    column.  Keys are unpivoted to text (which keeps distinct values
+    distinct) so a single sketch aggregate serves every column; sketches
+    merge across tasks, so memory stays constant."""
+    parts = [_unpivot_columns(bronze[name], name, cols) for name, cols in KEY_COLUMNS.items()]
+    keys = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        keys = keys.unionByName(p)
+    return (keys.groupBy("table_name", "column_name")
+            .agg(F.approx_count_distinct("value", relative_error).cast("double").alias("approx_distinct")))

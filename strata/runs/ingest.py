@@ -27,7 +27,7 @@ SUMMARY_TABLE = "extract_files"
 class IngestResult:
     accepted_rows: int
     bad_lines: int
-    rejected_files: list[str]
+    rejected_files: int
 
 
 def _append_or_publish(warehouse: Warehouse, layer: str, table: str, df: DataFrame,
@@ -54,8 +54,7 @@ def ingest_extracts(warehouse: Warehouse, lines: DataFrame, fmt: ExtractFormat,
     loaded = _append_or_publish(warehouse, layer, fmt.layout.name, accepted,
                                 extracts.lineage_layout(fmt))
     bad = _append_or_publish(warehouse, layer, QUARANTINE_TABLE, extracts.bad_lines(parsed))
-    rejected = [r.file_name for r in
-                mine.filter(mine.status == extracts.STATUS_REJECTED).select("file_name").collect()]
+    rejected = mine.filter(mine.status == extracts.STATUS_REJECTED).count()
     return IngestResult(loaded, bad, rejected)
 
 
