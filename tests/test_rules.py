@@ -191,3 +191,17 @@ def test_merge_upsert_refuses_ambiguous_source(spark):
 
 def test_rows_are_rows():
     assert Row(a=1).a == 1
+
+
+def test_lookup_without_broadcast_splits_hot_keys(spark):
+    from strata.operators.lookup import hot_keys, left_lookup
+
+    # a third of the rows share one key; some keys are NULL or unknown
+    facts = spark.createDataFrame([(i, "HOT" if i % 3 == 0 else (None if i % 7 == 0 else f"k{i % 50}"))
+                                   for i in range(3000)], "id long, k string")
+    dim = spark.createDataFrame([("HOT", 1), *[(f"k{i}", i) for i in range(40)]], "dk string, v int")
+    assert hot_keys(facts, F.col("k")) == ["HOT"]
+    got = left_lookup(facts, dim, F.col("k"), "dk", limit_bytes=0)
+    expected = left_lookup(facts, dim, F.col("k"), "dk")  # broadcast path
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert got.count() == 3000
