@@ -31,9 +31,9 @@ from strata.functions import (
     to_day,
     trim_spaces,
 )
-from strata.functions.dates import as_timestamp_ntz
+from strata.functions.dates import as_timestamp_ntz, day_before
 from strata.operators.dedup import latest_per_key
-from strata.operators.history import version_end_date
+from strata.operators.history import next_in_order
 from strata.sources import schemas
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -80,9 +80,11 @@ def silver_customers(crm_cust_info: DataFrame, as_of: dt.datetime = DEFAULT_AS_O
 def silver_products(crm_prd_info: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Product versions with split keys, default cost, labelled lines and
     validity ends rebuilt from the next version's start."""
-    ties = [F.col(c).asc_nulls_first()
-            for c in ("prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    return crm_prd_info.select(
+    order = [F.col(c).asc_nulls_first()
+             for c in ("prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
+    raw = crm_prd_info.select(*schemas.CRM_PRD_INFO.names)
+    with_next = next_in_order(raw, fold("prd_key"), order, F.col("prd_start_dt"), "_next_start")
+    return with_next.select(
         "prd_id",
         split_key_head("prd_key", 5).alias("cat_id"),
         split_key_tail("prd_key", 7).alias("prd_key"),
@@ -90,7 +92,7 @@ def silver_products(crm_prd_info: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF)
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         map_product_line("prd_line").alias("prd_line"),
         to_day("prd_start_dt").alias("prd_start_dt"),
-        version_end_date(fold("prd_key"), F.col("prd_start_dt"), ties).alias("prd_end_dt"),
+        day_before(to_day("_next_start")).alias("prd_end_dt"),
         as_timestamp_ntz(as_of).alias("dwh_create_date"))
 
 

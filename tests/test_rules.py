@@ -114,6 +114,7 @@ def test_surrogate_keys_are_gap_free_under_any_partitioning(spark):
     # a third of the rows share one leading value
     rows = [(i % 3 == 0 and 7 or i, f"n{i % 11}") for i in range(3000)]
     df = spark.createDataFrame(rows, "lead long, name string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     for parts in (1, 5, 17):
         spark.conf.set("spark.sql.shuffle.partitions", str(parts))
         keyed = with_surrogate_key(df.repartition(parts), full_order(df, [F.col("lead")]), "k")
@@ -121,6 +122,7 @@ def test_surrogate_keys_are_gap_free_under_any_partitioning(spark):
         assert [r.k for r in got] == list(range(1, 3001))
         assert [(r.lead, r.name) for r in got] == sorted(rows)
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_latest_per_key_and_superseded(spark):
@@ -205,3 +207,23 @@ def test_lookup_without_broadcast_splits_hot_keys(spark):
     expected = left_lookup(facts, dim, F.col("k"), "dk")  # broadcast path
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     assert got.count() == 3000
+
+
+def test_next_in_order_matches_lead_when_one_entity_is_huge(spark):
+    from pyspark.sql import Window
+
+    from strata.operators.history import next_in_order
+
+    # entity "A" owns a third of the rows; repeated and NULL values included
+    rows = [("A" if i % 3 == 0 else (None if i % 11 == 0 else f"e{i % 17}"), i % 250, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "e string, s int, id long")
+    order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for parts in (3, 16, 40):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        got = next_in_order(df, F.col("e"), order, F.col("s"), "nxt")
+        w = Window.partitionBy("e").orderBy(*order)
+        expected = df.withColumn("nxt", F.lead("s").over(w))
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
