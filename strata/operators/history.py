@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 from strata.sources.workspace import ensure_checkpoint_dir
 
 
-def version_end_date(entity: Column, start: Column, tie_order: Sequence[Column]) -> Column:
-    """End day of each version: the next version's start day minus one.
-
-    Versions of an ``entity`` are ordered by ``start`` (NULL first), then by
-    ``tie_order``; identical rows are consecutive versions.
-    """
-    w = Window.partitionBy(entity).orderBy(start.asc_nulls_first(), *tie_order)
-    return F.date_sub(F.lead(start).over(w).cast("date"), 1)
-
-
 def current_versions(df: DataFrame, end_col: str) -> DataFrame:
     """Open-ended versions only, including those that start in the future."""
     return df.filter(F.col(end_col).isNull())
