@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.workspace import new_run_folder
+from strata.sources.workspace import ensure_checkpoint_dir, new_run_folder
 
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"\x20\x09-\x0D"
@@ -25,6 +25,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` in the shared checkpoint folder, for whole texts that only the
+    running job needs: Spark can remove them once nothing refers to them
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def text_or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -42,6 +50,6 @@ def let(value: Column, body) -> Column:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a number for each row, so that decisions on rows
+    """``docs`` with a fixed number for each row, so that decisions on rows
     can be joined back even where ids are missing or repeated."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    return checkpointed(docs.withColumn(ROW, F.monotonically_increasing_id()))

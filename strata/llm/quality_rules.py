@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.corpus import SPACE_CHARS, let, stored, text_or_empty, words
+from strata.llm.corpus import SPACE_CHARS, checkpointed, let, text_or_empty, words
 
 _SYMBOLS = "#*$%&|<>"
 
@@ -132,7 +132,7 @@ def judge_quality(docs: DataFrame, text: str = "text", carry: tuple[str, ...] =
     long = [F.col(f"word_stats.{c}").cast("long").alias(c) for c in ("n_words", "n_repeat_words")]
     rules = votes()
     plain = ("word_chars", "n_symbols", "n_dup_lines", "n_capitals", "n_marks")
-    voted = stored(measured.select("row", *long, *plain).withColumns(rules), "votes")
+    voted = checkpointed(measured.select("row", *long, *plain).withColumns(rules))
     patterns = [(tuple(r)[:-1], r["n"]) for r in voted.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).collect()]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (voted.withColumn("quality", posterior(*estimate_trust(patterns, list(rules))))
