@@ -40,7 +40,7 @@ def int_date_cause(c: Column | str) -> Column:
     s = int_date_text(c)
     return (F.when(c.isNull(), F.lit(CAUSE_NULL))
             .when(c == 0, F.lit(CAUSE_ZERO))
-            .when(F.length(s) != 8, F.lit(CAUSE_LENGTH))
+            .when((c < 0) | (F.length(s) != 8), F.lit(CAUSE_LENGTH))
             .when(F.try_to_date(s, INT_DATE_FORMAT).isNull(), F.lit(CAUSE_INVALID))
             .otherwise(F.lit(CAUSE_OK)))
 
@@ -61,4 +61,5 @@ def not_after(c: Column | str, as_of: dt.datetime) -> Column:
 
 
 def as_timestamp_ntz(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """The wall-clock time, whatever the time zones of process and session."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

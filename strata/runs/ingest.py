@@ -18,6 +18,7 @@ from strata.sources.extracts import CUSTOMER_EXTRACT, EXTRACT_FORMATS, SALES_EXT
 from strata.sources.schemas import Layout
 from strata.sources.tables import read_source
 from strata.sources.warehouse import Warehouse
+from strata.sources.workspace import ensure_checkpoint_dir
 
 QUARANTINE_TABLE = "quarantine_lines"
 SUMMARY_TABLE = "extract_files"
@@ -46,15 +47,15 @@ def ingest_extracts(warehouse: Warehouse, lines: DataFrame, fmt: ExtractFormat,
     table; the per-file summary goes to the audit layer.
     """
     parsed = extracts.parse_lines(lines, fmt, strip_carriage_return)
-    summary = extracts.file_summary(parsed, fmt)
+    # One row per file of this delivery; earlier ones of the same name don't count.
+    ensure_checkpoint_dir(warehouse.spark)
+    summary = extracts.file_summary(parsed, fmt).checkpoint()
     _append_or_publish(warehouse, "audit", SUMMARY_TABLE, summary)
-    published_summary = warehouse.read("audit", SUMMARY_TABLE)
-    mine = published_summary.filter(published_summary.kind == fmt.kind)
-    accepted = extracts.accepted_rows(parsed, mine, fmt)
+    accepted = extracts.accepted_rows(parsed, summary, fmt)
     loaded = _append_or_publish(warehouse, layer, fmt.layout.name, accepted,
                                 extracts.lineage_layout(fmt))
     bad = _append_or_publish(warehouse, layer, QUARANTINE_TABLE, extracts.bad_lines(parsed))
-    rejected = mine.filter(mine.status == extracts.STATUS_REJECTED).count()
+    rejected = summary.filter(summary.status == extracts.STATUS_REJECTED).count()
     return IngestResult(loaded, bad, rejected)
 
 

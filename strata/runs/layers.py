@@ -75,21 +75,23 @@ def silver_frames(spark: SparkSession, source_dir: str,
 
 
 def publish_star(warehouse: Warehouse, silver_tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Publish both dimensions, then the fact over the published dimensions,
-    so every fact key refers to a dimension row of the same run."""
+    """Publish both dimensions and the fact as one unit.
+
+    All three are written first, the fact over the written dimensions.  The
+    tables switch to them only then, so a failure leaves the old star whole.
+    """
     customers = gold.dim_customers(silver_tables["silver_customers"],
                                    silver_tables["silver_demographics"],
                                    silver_tables["silver_locations"])
-    cust = warehouse.publish("gold", "dim_customers", customers, schemas.DIM_CUSTOMERS)
+    cust = warehouse.write_version("gold", "dim_customers", customers, schemas.DIM_CUSTOMERS)
     products = gold.dim_product(silver_tables["silver_products"],
                                 silver_tables["silver_categories"])
-    prod = warehouse.publish("gold", "dim_product", products, schemas.DIM_PRODUCT)
-    facts = gold.fact_sales(silver_tables["silver_sales"],
-                            warehouse.read("gold", "dim_product"),
-                            warehouse.read("gold", "dim_customers"),
+    prod = warehouse.write_version("gold", "dim_product", products, schemas.DIM_PRODUCT)
+    read = warehouse.spark.read.parquet
+    facts = gold.fact_sales(silver_tables["silver_sales"], read(prod.location), read(cust.location),
                             product_rows=prod.rows, customer_rows=cust.rows)
-    fact = warehouse.publish("gold", "fact_sales", facts, schemas.FACT_SALES)
-    return {"dim_customers": cust.rows, "dim_product": prod.rows, "fact_sales": fact.rows}
+    fact = warehouse.write_version("gold", "fact_sales", facts, schemas.FACT_SALES)
+    return {staged.table: warehouse.commit(staged).rows for staged in (cust, prod, fact)}
 
 
 def _star(spark: SparkSession, source_dir: str, as_of: dt.datetime,

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.dates import as_timestamp_ntz
 from strata.operators.quality import summarize
 from strata.plans import checks
 from strata.plans import silver as silver_plans
@@ -107,14 +108,16 @@ def _run_layer(audit: LoadAudit, layer: str, steps) -> dict[str, int]:
     return results
 
 
-def read_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Lines of a comma-separated extract file (or folder of files) with the
-    header lines and empty lines removed."""
-    header = ",".join(layout.names)
-    text = F.col("value")
-    lines = spark.read.text(path)
-    return lines.filter((text != "") & (F.lower(F.trim(text)) != header.lower())).select(
-        text.alias("line"))
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a comma-separated extract file (or folder of files) without
+    the first line of each file, its header whatever it says, and empty lines.
+
+    The separator is a character that text never holds, so a line stays
+    whole; a file that holds it all the same fails.
+    """
+    lines = (spark.read.schema("line string").option("header", True).option("sep", "\x01").option("quote", "")
+             .option("mode", "FAILFAST").csv(path))
+    return lines.filter(F.col("line") != "")
 
 
 def load_bronze_table(warehouse: Warehouse, path: str, layout: Layout,
@@ -129,7 +132,7 @@ def load_bronze_table(warehouse: Warehouse, path: str, layout: Layout,
     """
     spark = warehouse.spark
     reason, typed = parse_text(F.col("line"), layout)
-    parsed = read_extract(spark, path, layout).select("line", reason.alias("reason"), *typed)
+    parsed = read_extract(spark, path).select("line", reason.alias("reason"), *typed)
     seen = Observation(f"bad_{layout.name}_{uuid.uuid4().hex[:6]}")
     observed = parsed.observe(seen, F.count_if(F.col("reason").isNotNull()).alias("bad"))
     staged = warehouse.write_version("bronze", layout.name,
@@ -197,7 +200,7 @@ def run_checks(warehouse: Warehouse) -> int:
         tables[name] = warehouse.read("gold", name)
     tables["crm_sales_details"] = warehouse.read("bronze", "crm_sales_details")
     results = summarize(checks.STANDARD_CHECKS, tables).withColumn(
-        "checked_at", F.lit(dt.datetime.now()).cast("timestamp_ntz"))
+        "checked_at", as_timestamp_ntz(dt.datetime.now()))
     return warehouse.publish("audit", CHECKS_TABLE, results).rows
 
 

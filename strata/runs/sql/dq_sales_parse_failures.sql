@@ -6,7 +6,7 @@ WITH v AS (
 c AS (
   SELECT column_name,
     CASE WHEN d IS NULL THEN 'null' WHEN d = 0 THEN 'zero'
-         WHEN length(CAST(d AS VARCHAR)) <> 8 THEN 'length'
+         WHEN d < 0 OR length(CAST(d AS VARCHAR)) <> 8 THEN 'length'
          WHEN try_strptime(CAST(d AS VARCHAR), '%Y%m%d') IS NULL THEN 'invalid'
          ELSE 'ok' END AS cause
   FROM v)

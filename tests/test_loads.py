@@ -8,8 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from strata.runs import loads
+from strata.runs import ingest, layers, loads
 from strata.sources import schemas
+from strata.sources.extracts import CUSTOMER_EXTRACT
 from strata.sources.warehouse import Warehouse
 
 HEADER = ",".join(schemas.CRM_CUST_INFO.names)
@@ -74,3 +75,39 @@ def test_silver_load_is_repeatable(spark, small_dir):
     second = loads.load_silver_from_tables(spark, small_dir, warehouse=wh).collect()
     assert first == second
     assert sorted(map(tuple, wh.read("silver", "silver_customers").collect()), key=str) == snapshot
+
+
+def test_the_first_line_is_the_header_whatever_it_says(spark, tmp_path):
+    # made-up location extract: other column names, and a data row that looks like a header
+    (tmp_path / "erp_loc_a101.csv").write_text("CustomerId,Country\ncid,cntry\nCS-1,DE\n\n")
+    wh = Warehouse.create(spark, "test_header")
+    assert loads.load_bronze_table(wh, str(tmp_path / "erp_loc_a101.csv"), schemas.ERP_LOC_A101) == 2
+    assert {tuple(r) for r in wh.read("bronze", "erp_loc_a101").collect()} == {("cid", "cntry"), ("CS-1", "DE")}
+
+
+def test_a_corrected_file_is_judged_on_its_own_lines(spark):
+    # made-up deliveries of one file: rejected for bad lines, then corrected; "1" and a carriage return is no integer
+    def delivery(lines):
+        rows = [("source_crm/cust_info_00001.csv", i + 1, x) for i, x in enumerate([HEADER, *lines])]
+        return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+    wh = Warehouse.create(spark, "test_delivery")
+    first = ingest.ingest_extracts(wh, delivery(["1\r,CU1,Ann,Lee,M,F,2024-01-01"] * 11), CUSTOMER_EXTRACT)
+    assert (first.accepted_rows, first.bad_lines, first.rejected_files) == (0, 11, 1)
+    again = ingest.ingest_extracts(wh, delivery(["1,CU1,Ann,Lee,M,F,2024-01-01"] * 11), CUSTOMER_EXTRACT)
+    assert (again.accepted_rows, again.rejected_files) == (11, 0)
+
+
+def test_a_failed_publish_keeps_the_old_star(spark, small_dir, monkeypatch):
+    wh = Warehouse.create(spark, "test_star")
+    loads.publish_gold_from_tables(spark, small_dir, warehouse=wh)
+    names = ("dim_customers", "dim_product", "fact_sales")
+    before = [wh.location("gold", n) for n in names]
+
+    def fail(*_, **__):
+        raise RuntimeError("no fact today")
+
+    monkeypatch.setattr(layers.gold, "fact_sales", fail)
+    with pytest.raises(RuntimeError):
+        loads.publish_gold(wh)
+    assert [wh.location("gold", n) for n in names] == before
