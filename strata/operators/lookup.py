@@ -1,9 +1,8 @@
 """Left lookups of attributes and surrogate keys.
 
 A lookup side is broadcast only after its size has been measured against a
-limit; beyond the limit the join is a shuffle join, where adaptive execution
-splits partitions of frequent keys.  Rows whose key is NULL can never match,
-so they bypass the join instead of piling up in one shuffle partition.
+limit.  Beyond it both sides are exchanged by key, and adaptive execution
+splits the rows of a frequent key, or of those without one, among tasks.
 """
 
 from __future__ import annotations
@@ -35,51 +34,15 @@ def fits_broadcast(df: DataFrame, rows: int | None = None,
     return estimated_bytes(df, rows) <= limit_bytes
 
 
-def hot_keys(df: DataFrame, key: Column, max_keys: int = 64) -> list:
-    """Keys that each hold more than ``1 / max_keys`` of the rows, so there
-    are at most ``max_keys`` of them.  Counting aggregates before the
-    shuffle, so a hot key costs one row per map task."""
-    counted = df.select(key.alias("_k")).filter(F.col("_k").isNotNull())
-    total = counted.count()
-    if total == 0:
-        return []
-    limit = total // max_keys
-    heavy = counted.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > limit)
-    return [r["_k"] for r in heavy.collect()]
-
-
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
                 right_rows: int | None = None,
-                limit_bytes: int = DEFAULT_BROADCAST_BYTES, split_hot_keys: bool = True) -> DataFrame:
+                limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right[right_key]``.
 
     Every left row is kept; several matches multiply it; the right key
-    column is not part of the result.  When ``right`` is too large to
-    broadcast, left rows with a NULL key skip the join, and keys holding a
-    large share of the left rows are joined against a broadcast of just
-    their right rows, so no shuffle partition receives a hot key.
+    column is not part of the result.  ``left`` is read once, whatever the
+    size of ``right``.
     """
-    if fits_broadcast(right, right_rows, limit_bytes):
-        joined = left.join(F.broadcast(right), left_key == right[right_key], "left")
-        return joined.drop(right[right_key])
-    keyed = left.withColumn("_lookup_key", left_key)
-    padding = [F.lit(None).cast(f.dataType).alias(f.name)
-               for f in right.schema.fields if f.name != right_key]
-    without_key = keyed.filter(F.col("_lookup_key").isNull()).select(*keyed.columns, *padding)
-    with_key = keyed.filter(F.col("_lookup_key").isNotNull())
-    hot = hot_keys(with_key, F.col("_lookup_key")) if split_hot_keys else []
-    parts = [without_key]
-    if hot:
-        is_hot = F.col("_lookup_key").isin(hot)
-        hot_right = right.filter(F.col(right_key).isin(hot))
-        hot_rows = with_key.filter(is_hot)
-        parts.append(hot_rows.join(F.broadcast(hot_right), hot_rows["_lookup_key"] == hot_right[right_key],
-                                   "left").drop(hot_right[right_key]))
-        with_key = with_key.filter(~is_hot)
-        right = right.filter(~F.col(right_key).isin(hot))
-    parts.append(with_key.join(right, with_key["_lookup_key"] == right[right_key], "left")
-                 .drop(right[right_key]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.drop("_lookup_key")
+    small = fits_broadcast(right, right_rows, limit_bytes)
+    joined = left.join(F.broadcast(right) if small else right, left_key == right[right_key], "left")
+    return joined.drop(right[right_key])

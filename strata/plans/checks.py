@@ -8,6 +8,7 @@ the three gold tables (``dim_customers``, ``dim_product``, ``fact_sales``).
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,28 +127,29 @@ def dq_fact_orphans(t: dict[str, DataFrame]) -> DataFrame:
     return out.select(*schemas.FACT_SALES.names, *cust_cols, *prod_cols)
 
 
-# The nineteen checks run after every load, in reporting order.
-STANDARD_CHECKS = (
-    Check("dq_customer_pk", VIOLATION, dq_customer_pk),
-    Check("dq_customer_key_spaces", VIOLATION, dq_customer_key_spaces),
-    Check("dq_marital_domain", PROFILE, dq_marital_domain),
-    Check("dq_product_pk", VIOLATION, dq_product_pk),
-    Check("dq_product_name_spaces", VIOLATION, dq_product_name_spaces),
-    Check("dq_product_cost", VIOLATION, dq_product_cost),
-    Check("dq_product_line_domain", PROFILE, dq_product_line_domain),
-    Check("dq_product_date_order", VIOLATION, dq_product_date_order),
-    Check("dq_raw_due_date", VIOLATION, dq_raw_due_date),
-    Check("dq_sales_date_order", VIOLATION, dq_sales_date_order),
-    Check("dq_sales_identity", VIOLATION, dq_sales_identity),
-    Check("dq_birthdate_range", VIOLATION, dq_birthdate_range),
-    Check("dq_gender_domain", PROFILE, dq_gender_domain),
-    Check("dq_country_domain", PROFILE, dq_country_domain),
-    Check("dq_category_spaces", VIOLATION, dq_category_spaces),
-    Check("dq_maintenance_domain", PROFILE, dq_maintenance_domain),
-    Check("dq_customer_key_unique", VIOLATION, dq_customer_key_unique),
-    Check("dq_product_key_unique", VIOLATION, dq_product_key_unique),
-    Check("dq_fact_orphans", VIOLATION, dq_fact_orphans),
-)
+def standard_checks(as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[Check, ...]:
+    """The nineteen checks run after every load, in reporting order."""
+    return (
+        Check("dq_customer_pk", VIOLATION, dq_customer_pk),
+        Check("dq_customer_key_spaces", VIOLATION, dq_customer_key_spaces),
+        Check("dq_marital_domain", PROFILE, dq_marital_domain),
+        Check("dq_product_pk", VIOLATION, dq_product_pk),
+        Check("dq_product_name_spaces", VIOLATION, dq_product_name_spaces),
+        Check("dq_product_cost", VIOLATION, dq_product_cost),
+        Check("dq_product_line_domain", PROFILE, dq_product_line_domain),
+        Check("dq_product_date_order", VIOLATION, dq_product_date_order),
+        Check("dq_raw_due_date", VIOLATION, dq_raw_due_date),
+        Check("dq_sales_date_order", VIOLATION, dq_sales_date_order),
+        Check("dq_sales_identity", VIOLATION, dq_sales_identity),
+        Check("dq_birthdate_range", VIOLATION, partial(dq_birthdate_range, as_of=as_of)),
+        Check("dq_gender_domain", PROFILE, dq_gender_domain),
+        Check("dq_country_domain", PROFILE, dq_country_domain),
+        Check("dq_category_spaces", VIOLATION, dq_category_spaces),
+        Check("dq_maintenance_domain", PROFILE, dq_maintenance_domain),
+        Check("dq_customer_key_unique", VIOLATION, dq_customer_key_unique),
+        Check("dq_product_key_unique", VIOLATION, dq_product_key_unique),
+        Check("dq_fact_orphans", VIOLATION, dq_fact_orphans),
+    )
 
 
 # -- diagnostics beyond the standard checks ------------------------------------

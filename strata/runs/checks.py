@@ -1,7 +1,7 @@
 """Runnable quality checks and diagnostics over a folder of bronze tables.
 
-The individual checks build the silver (and, where needed, gold) tables
-they inspect and return the check's rows.  ``run_quality_checks`` runs the
+The individual checks build only the silver or gold tables that they
+inspect and return the check's rows.  ``run_quality_checks`` runs the
 whole load first and checks the tables as published.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.operators.quality import summarize
 from strata.plans import checks
 from strata.plans.silver import DEFAULT_AS_OF
-from strata.runs.layers import publish_star, silver_frames
+from strata.runs.layers import dim_customers, dim_product, publish_star, silver_frames
 from strata.sources import schemas
 from strata.sources.tables import read_source
 from strata.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ GOLD_TABLES = ("dim_customers", "dim_product", "fact_sales")
 
 def _silver_tables(spark: SparkSession, source_dir: str, as_of: dt.datetime) -> dict[str, DataFrame]:
     tables = silver_frames(spark, source_dir, as_of)
-    tables["crm_sales_details"] = read_source(spark, source_dir, "crm_sales_details")
+    tables.add("crm_sales_details", lambda: read_source(spark, source_dir, "crm_sales_details"))
     return tables
 
 
@@ -48,14 +48,6 @@ def _silver_check(check: Callable[[dict[str, DataFrame]], DataFrame]):
     return run
 
 
-def _gold_check(check: Callable[[dict[str, DataFrame]], DataFrame]):
-    def run(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-        return check(_star_tables(spark, source_dir, as_of))
-    run.__name__ = check.__name__
-    run.__doc__ = f"Run check {check.__name__} over a freshly published star schema."
-    return run
-
-
 dq_customer_pk = _silver_check(checks.dq_customer_pk)
 dq_customer_key_spaces = _silver_check(checks.dq_customer_key_spaces)
 dq_marital_domain = _silver_check(checks.dq_marital_domain)
@@ -67,14 +59,30 @@ dq_product_date_order = _silver_check(checks.dq_product_date_order)
 dq_raw_due_date = _silver_check(checks.dq_raw_due_date)
 dq_sales_date_order = _silver_check(checks.dq_sales_date_order)
 dq_sales_identity = _silver_check(checks.dq_sales_identity)
-dq_birthdate_range = _silver_check(checks.dq_birthdate_range)
 dq_gender_domain = _silver_check(checks.dq_gender_domain)
 dq_country_domain = _silver_check(checks.dq_country_domain)
 dq_category_spaces = _silver_check(checks.dq_category_spaces)
 dq_maintenance_domain = _silver_check(checks.dq_maintenance_domain)
-dq_customer_key_unique = _gold_check(checks.dq_customer_key_unique)
-dq_product_key_unique = _gold_check(checks.dq_product_key_unique)
-dq_fact_orphans = _gold_check(checks.dq_fact_orphans)
+
+
+def dq_birthdate_range(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Birth dates that are implausible on the day of the load."""
+    return checks.dq_birthdate_range(_silver_tables(spark, source_dir, as_of), as_of)
+
+
+def dq_customer_key_unique(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Surrogate keys that several rows of the customer dimension share."""
+    return checks.dq_customer_key_unique({"dim_customers": dim_customers(spark, source_dir, as_of)})
+
+
+def dq_product_key_unique(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Surrogate keys that several rows of the product dimension share."""
+    return checks.dq_product_key_unique({"dim_product": dim_product(spark, source_dir, as_of)})
+
+
+def dq_fact_orphans(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Fact rows without a customer or a product in a freshly published star schema."""
+    return checks.dq_fact_orphans(_star_tables(spark, source_dir, as_of))
 
 
 def load_and_publish(spark: SparkSession, source_dir: str, as_of: dt.datetime,
@@ -98,7 +106,7 @@ def run_quality_checks(spark: SparkSession, source_dir: str, as_of: dt.datetime
     """Load silver and gold, then count the rows of all nineteen checks."""
     wh = warehouse or Warehouse.create(spark, "quality")
     tables = load_and_publish(spark, source_dir, as_of, wh)
-    return summarize(checks.STANDARD_CHECKS, tables)
+    return summarize(checks.standard_checks(as_of), tables)
 
 
 def dq_customer_fanout(spark: SparkSession, source_dir: str,
@@ -112,7 +120,7 @@ def dq_customer_fanout(spark: SparkSession, source_dir: str,
 def dq_product_number_fanout(spark: SparkSession, source_dir: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Product numbers that match several product dimension rows."""
-    return checks.dq_product_number_fanout(_star_tables(spark, source_dir, as_of)["dim_product"])
+    return checks.dq_product_number_fanout(dim_product(spark, source_dir, as_of))
 
 
 def dq_fact_rowcount_reconcile(spark: SparkSession, source_dir: str,

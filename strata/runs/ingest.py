@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from strata.operators.incremental import high_water_mark, replay_in_order
 from strata.sources import extracts
 from strata.sources.extracts import CUSTOMER_EXTRACT, EXTRACT_FORMATS, SALES_EXTRACT, ExtractFormat
-from strata.sources.schemas import Layout
 from strata.sources.tables import read_source
 from strata.sources.warehouse import Warehouse
-from strata.sources.workspace import ensure_checkpoint_dir
+from strata.sources.workspace import written
 
 QUARANTINE_TABLE = "quarantine_lines"
 SUMMARY_TABLE = "extract_files"
@@ -31,30 +30,33 @@ class IngestResult:
     rejected_files: int
 
 
-def _append_or_publish(warehouse: Warehouse, layer: str, table: str, df: DataFrame,
-                       layout: Layout | None = None) -> int:
-    if warehouse.exists(layer, table):
-        return warehouse.append(layer, table, df, layout)
-    return warehouse.publish(layer, table, df, layout).rows
-
-
 def ingest_extracts(warehouse: Warehouse, lines: DataFrame, fmt: ExtractFormat,
-                    strip_carriage_return: bool = True, layer: str = "bronze") -> IngestResult:
-    """Parse ``lines`` of one extract kind and load them.
+                    strip_carriage_return: bool = True, layer: str = "bronze",
+                    once_per_file: bool = False) -> IngestResult:
+    """Parse ``lines`` of one extract kind, once, and load them.
+
+    Accepted rows go to ``<layer>.<table>_extracts`` with their file name and
+    line number; bad lines of every file (rejected or not) go to the
+    quarantine table; the per-file summary goes to the audit layer.
 
-    Accepted rows go to ``<layer>.<table>`` with their file name and line
-    number; bad lines of every file (rejected or not) go to the quarantine
-    table; the per-file summary goes to the audit layer.
+    A file sent again is loaded again, judged on its new lines.  With
+    ``once_per_file`` each table takes only files that it doesn't hold yet,
+    so a delivery that was interrupted can be repeated.
     """
-    parsed = extracts.parse_lines(lines, fmt, strip_carriage_return)
-    # One row per file of this delivery; earlier ones of the same name don't count.
-    ensure_checkpoint_dir(warehouse.spark)
-    summary = extracts.file_summary(parsed, fmt).checkpoint()
-    _append_or_publish(warehouse, "audit", SUMMARY_TABLE, summary)
-    accepted = extracts.accepted_rows(parsed, summary, fmt)
-    loaded = _append_or_publish(warehouse, layer, fmt.layout.name, accepted,
-                                extracts.lineage_layout(fmt))
-    bad = _append_or_publish(warehouse, layer, QUARANTINE_TABLE, extracts.bad_lines(parsed))
+    parsed = written(extracts.parse_lines(lines, fmt, strip_carriage_return), "parsed_lines")
+    summary = written(extracts.file_summary(parsed, fmt), "parsed_files")
+
+    def add(layer: str, table: str, rows: DataFrame, layout=None) -> int:
+        if once_per_file and warehouse.exists(layer, table):
+            files = [r["file_name"] for r in summary.select("file_name").collect()]
+            held = warehouse.read(layer, table).filter(F.col("file_name").isin(files)).select("file_name").distinct()
+            rows = rows.filter(~F.col("file_name").isin([r["file_name"] for r in held.collect()]))
+        return warehouse.append(layer, table, rows, layout)
+
+    add("audit", SUMMARY_TABLE, summary)
+    layout = extracts.lineage_layout(fmt)
+    loaded = add(layer, layout.name, extracts.accepted_rows(parsed, summary, fmt), layout)
+    bad = add(layer, QUARANTINE_TABLE, extracts.bad_lines(parsed))
     rejected = summary.filter(summary.status == extracts.STATUS_REJECTED).count()
     return IngestResult(loaded, bad, rejected)
 
@@ -68,7 +70,7 @@ def ingest_customer_extracts(spark: SparkSession, source_dir: str,
     """Typed customer rows from the raw customer extract files."""
     wh = warehouse or Warehouse.create(spark, "ingest_customers")
     ingest_extracts(wh, _extract_lines(spark, source_dir), CUSTOMER_EXTRACT)
-    return wh.read("bronze", CUSTOMER_EXTRACT.layout.name)
+    return wh.read("bronze", extracts.lineage_layout(CUSTOMER_EXTRACT).name)
 
 
 def ingest_sales_extracts(spark: SparkSession, source_dir: str,
@@ -76,7 +78,7 @@ def ingest_sales_extracts(spark: SparkSession, source_dir: str,
     """Typed sales lines from the raw sales extract files."""
     wh = warehouse or Warehouse.create(spark, "ingest_sales")
     ingest_extracts(wh, _extract_lines(spark, source_dir), SALES_EXTRACT)
-    return wh.read("bronze", SALES_EXTRACT.layout.name)
+    return wh.read("bronze", extracts.lineage_layout(SALES_EXTRACT).name)
 
 
 def ingest_customer_extracts_lf(spark: SparkSession, source_dir: str,
@@ -88,8 +90,9 @@ def ingest_customer_extracts_lf(spark: SparkSession, source_dir: str,
                                   strip_carriage_return=False)
     summary = extracts.file_summary(parsed, CUSTOMER_EXTRACT)
     rows = extracts.accepted_rows(parsed, summary, CUSTOMER_EXTRACT)
-    table = f"stg_{CUSTOMER_EXTRACT.layout.name}"
-    wh.publish("staging", table, rows, extracts.lineage_layout(CUSTOMER_EXTRACT))
+    layout = extracts.lineage_layout(CUSTOMER_EXTRACT)
+    table = f"stg_{layout.name}"
+    wh.publish("staging", table, rows, layout)
     return wh.read("staging", table)
 
 
@@ -140,7 +143,7 @@ def replay_customer_files(warehouse: Warehouse, lines: DataFrame) -> int:
     warehouse.append("bronze", CUSTOMER_EXTRACT.layout.name,
                      warehouse.read("audit", REPLAY_TABLE), CUSTOMER_EXTRACT.layout)
     applied = summary.filter(F.col("status") == extracts.STATUS_LOADED).select("file_name")
-    _append_or_publish(warehouse, "audit", PROGRESS_TABLE, applied)
+    warehouse.append("audit", PROGRESS_TABLE, applied)
     return replayed.rows
 
 

@@ -8,6 +8,8 @@ returns the published table as read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from strata.plans import gold, silver
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.sources import schemas
 from strata.sources.tables import read_source
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Staged, Warehouse
 
 SILVER_LAYOUTS = {layout.name: layout for layout in schemas.SILVER_LOAD_ORDER}
 
@@ -68,30 +70,66 @@ def silver_categories(spark: SparkSession, source_dir: str, as_of: dt.datetime =
     return _publish_silver(spark, source_dir, "silver_categories", as_of, warehouse)
 
 
+class TablesOnDemand(dict):
+    """Tables by name, each built when it is first asked for."""
+
+    def __init__(self, builds: dict[str, Callable[[], DataFrame]]):
+        super().__init__()
+        self._builds = builds
+
+    def add(self, name: str, build: Callable[[], DataFrame]) -> None:
+        self._builds[name] = build
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = table = self._builds[name]()
+        return table
+
+
 def silver_frames(spark: SparkSession, source_dir: str,
-                  as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """All six silver builds as unwritten DataFrames."""
-    return {name: _silver_frame(spark, source_dir, name, as_of) for name in silver.SILVER_BUILDS}
+                  as_of: dt.datetime = DEFAULT_AS_OF) -> TablesOnDemand:
+    """The six silver builds as unwritten DataFrames."""
+    return TablesOnDemand({name: partial(_silver_frame, spark, source_dir, name, as_of)
+                           for name in silver.SILVER_BUILDS})
 
 
-def publish_star(warehouse: Warehouse, silver_tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Publish both dimensions and the fact as one unit.
+def star_steps(warehouse: Warehouse,
+               silver_tables: dict[str, DataFrame]) -> list[tuple[str, Callable[[], int]]]:
+    """The steps that publish both dimensions and the fact as one unit, to be run in order.
 
     All three are written first, the fact over the written dimensions.  The
-    tables switch to them only then, so a failure leaves the old star whole.
+    tables switch to them only at the end of the last step, so a failure
+    leaves the old star whole.  Each step returns the rows of its table.
     """
-    customers = gold.dim_customers(silver_tables["silver_customers"],
-                                   silver_tables["silver_demographics"],
-                                   silver_tables["silver_locations"])
-    cust = warehouse.write_version("gold", "dim_customers", customers, schemas.DIM_CUSTOMERS)
-    products = gold.dim_product(silver_tables["silver_products"],
-                                silver_tables["silver_categories"])
-    prod = warehouse.write_version("gold", "dim_product", products, schemas.DIM_PRODUCT)
-    read = warehouse.spark.read.parquet
-    facts = gold.fact_sales(silver_tables["silver_sales"], read(prod.location), read(cust.location),
-                            product_rows=prod.rows, customer_rows=cust.rows)
-    fact = warehouse.write_version("gold", "fact_sales", facts, schemas.FACT_SALES)
-    return {staged.table: warehouse.commit(staged).rows for staged in (cust, prod, fact)}
+    written: dict[str, Staged] = {}
+
+    def write(layout: schemas.Layout, table: DataFrame) -> int:
+        written[layout.name] = warehouse.write_version("gold", layout.name, table, layout)
+        return written[layout.name].rows
+
+    def customers() -> int:
+        return write(schemas.DIM_CUSTOMERS, gold.dim_customers(
+            silver_tables["silver_customers"], silver_tables["silver_demographics"], silver_tables["silver_locations"]))
+
+    def products() -> int:
+        return write(schemas.DIM_PRODUCT, gold.dim_product(
+            silver_tables["silver_products"], silver_tables["silver_categories"]))
+
+    def facts() -> int:
+        read = warehouse.spark.read.parquet
+        cust, prod = written["dim_customers"], written["dim_product"]
+        rows = write(schemas.FACT_SALES, gold.fact_sales(
+            silver_tables["silver_sales"], read(prod.location), read(cust.location),
+            product_rows=prod.rows, customer_rows=cust.rows))
+        for staged in written.values():
+            warehouse.commit(staged)
+        return rows
+
+    return [("dim_customers", customers), ("dim_product", products), ("fact_sales", facts)]
+
+
+def publish_star(warehouse: Warehouse, silver_tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Publish both dimensions and the fact as one unit; rows by table."""
+    return {table: step() for table, step in star_steps(warehouse, silver_tables)}
 
 
 def _star(spark: SparkSession, source_dir: str, as_of: dt.datetime,

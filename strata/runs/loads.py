@@ -22,7 +22,7 @@ from strata.operators.quality import summarize
 from strata.plans import checks
 from strata.plans import silver as silver_plans
 from strata.plans.silver import DEFAULT_AS_OF
-from strata.runs.layers import publish_star
+from strata.runs.layers import star_steps
 from strata.sources import schemas
 from strata.sources.extracts import parse_text
 from strata.sources.schemas import Layout
@@ -113,11 +113,12 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     the first line of each file, its header whatever it says, and empty lines.
 
     The separator is a character that text never holds, so a line stays
-    whole; a file that holds it all the same fails.
+    whole; a file that holds it all the same fails.  Returns ``file_name``
+    (the full path) and ``line``.
     """
     lines = (spark.read.schema("line string").option("header", True).option("sep", "\x01").option("quote", "")
              .option("mode", "FAILFAST").csv(path))
-    return lines.filter(F.col("line") != "")
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), "line").filter(F.col("line") != "")
 
 
 def load_bronze_table(warehouse: Warehouse, path: str, layout: Layout,
@@ -125,28 +126,27 @@ def load_bronze_table(warehouse: Warehouse, path: str, layout: Layout,
     """Load one extract into its bronze table.
 
     Fields bind by position to the declared types; a row with a wrong field
-    count, an unparsable value or overlong text is set aside.  Bad rows are
-    counted while the good rows are written, so the file is read once; if
-    there are more than ``max_bad_rows`` the written version is not
-    published and the load fails.
+    count, an unparsable value or overlong text is set aside, with its file
+    and the version that the load wrote.  If one file has more than
+    ``max_bad_rows`` of them, that version is not published and the load
+    fails.  Without bad rows the files are read once.
     """
     spark = warehouse.spark
     reason, typed = parse_text(F.col("line"), layout)
-    parsed = read_extract(spark, path).select("line", reason.alias("reason"), *typed)
+    parsed = read_extract(spark, path).select("file_name", "line", reason.alias("reason"), *typed)
     seen = Observation(f"bad_{layout.name}_{uuid.uuid4().hex[:6]}")
     observed = parsed.observe(seen, F.count_if(F.col("reason").isNotNull()).alias("bad"))
     staged = warehouse.write_version("bronze", layout.name,
-                                     observed.filter(F.col("reason").isNull()), layout)
-    bad = int(seen.get.get("bad", 0) or 0)
-    if bad:
+                                     observed.filter(F.col("reason").isNull()), layout, enforce_lengths=True)
+    if seen.get.get("bad"):
         rejected = parsed.filter(F.col("reason").isNotNull()).select(
-            F.lit(layout.name).alias("table_name"), "line", "reason")
-        if warehouse.exists("bronze", REJECTED_TABLE):
-            warehouse.append("bronze", REJECTED_TABLE, rejected)
-        else:
-            warehouse.publish("bronze", REJECTED_TABLE, rejected)
-    if bad > max_bad_rows:
-        raise LoadError(f"{path}: {bad} rows do not fit {layout.name} (at most {max_bad_rows} allowed)")
+            F.lit(layout.name).alias("table_name"), F.lit(staged.location.rsplit("/", 1)[1]).alias("version"),
+            "file_name", "line", "reason")
+        warehouse.append("bronze", REJECTED_TABLE, rejected)
+        worst = rejected.groupBy("file_name").agg(F.count(F.lit(1)).alias("bad")).orderBy(F.desc("bad")).first()
+        if worst["bad"] > max_bad_rows:
+            raise LoadError(f"{worst['file_name']}: {worst['bad']} rows do not fit {layout.name} "
+                            f"(at most {max_bad_rows} allowed)")
     return warehouse.commit(staged).rows
 
 
@@ -184,14 +184,15 @@ def load_silver(warehouse: Warehouse, bronze: dict[str, DataFrame] | None = None
     return _run_layer(audit, "silver", steps)
 
 
-def publish_gold(warehouse: Warehouse) -> dict[str, int]:
-    """Publish both dimensions and the fact from the warehouse's silver."""
+def publish_gold(warehouse: Warehouse, audit: LoadAudit | None = None) -> dict[str, int]:
+    """Publish both dimensions and the fact from the warehouse's silver, as
+    one unit: after a failure all three tables are the old ones."""
     silver_tables = {layout.name: warehouse.read("silver", layout.name)
                      for layout in schemas.SILVER_LOAD_ORDER}
-    return publish_star(warehouse, silver_tables)
+    return _run_layer(audit or LoadAudit(warehouse), "gold", star_steps(warehouse, silver_tables))
 
 
-def run_checks(warehouse: Warehouse) -> int:
+def run_checks(warehouse: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF) -> int:
     """Run the nineteen checks over the published tables and store the
     results in the audit layer."""
     tables = {layout.name: warehouse.read("silver", layout.name)
@@ -199,7 +200,7 @@ def run_checks(warehouse: Warehouse) -> int:
     for name in ("dim_customers", "dim_product", "fact_sales"):
         tables[name] = warehouse.read("gold", name)
     tables["crm_sales_details"] = warehouse.read("bronze", "crm_sales_details")
-    results = summarize(checks.STANDARD_CHECKS, tables).withColumn(
+    results = summarize(checks.standard_checks(as_of), tables).withColumn(
         "checked_at", as_timestamp_ntz(dt.datetime.now()))
     return warehouse.publish("audit", CHECKS_TABLE, results).rows
 
@@ -211,8 +212,8 @@ def refresh_warehouse(warehouse: Warehouse, extract_dir: str,
     audit = LoadAudit(warehouse)
     out = [("bronze", t, n) for t, n in load_bronze(warehouse, extract_dir, audit).items()]
     out += [("silver", t, n) for t, n in load_silver(warehouse, None, as_of, audit).items()]
-    out += [("gold", t, n) for t, n in publish_gold(warehouse).items()]
-    run_checks(warehouse)
+    out += [("gold", t, n) for t, n in publish_gold(warehouse, audit).items()]
+    run_checks(warehouse, as_of)
     return out
 
 

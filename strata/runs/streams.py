@@ -16,6 +16,7 @@ from strata.plans import gold
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.runs.layers import silver_frames
 from strata.sources import schemas
+from strata.sources.extracts import CUSTOMER_EXTRACT, lineage_layout
 from strata.sources.tables import read_source
 from strata.sources.warehouse import Warehouse
 from strata.sources.workspace import new_run_folder
@@ -112,4 +113,4 @@ def stream_customer_extracts_from(spark: SparkSession, landing_dir: str,
     wh = Warehouse(spark, f"{run}/warehouse")
     lines = P.extract_file_stream(spark, landing_dir, file_name_pattern=file_name_pattern)
     _run(P.for_each_batch(lines, P.extract_files_handler(wh), f"{run}/_checkpoint"))
-    return wh.read("bronze", "crm_cust_info")
+    return wh.read("bronze", lineage_layout(CUSTOMER_EXTRACT).name)

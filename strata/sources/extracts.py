@@ -138,6 +138,6 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def lineage_layout(fmt: ExtractFormat) -> Layout:
-    """The format's layout preceded by the source file and line number."""
+    """Rows of the format with their source file and line number, a table of its own."""
     lineage = (schemas.Column("file_name", T.StringType()), schemas.Column("line_no", T.LongType()))
-    return Layout(fmt.layout.name, (*lineage, *fmt.layout.columns))
+    return Layout(f"{fmt.layout.name}_extracts", (*lineage, *fmt.layout.columns))

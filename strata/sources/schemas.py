@@ -2,7 +2,7 @@
 
 A layout is an ordered list of columns with their Spark type and, for text,
 the declared maximum length.  Extract files bind to a layout by position;
-table writes bind by name and refuse text longer than declared.
+table writes bind by name, and bronze tables refuse text longer than declared.
 """
 
 from __future__ import annotations

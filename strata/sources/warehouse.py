@@ -40,8 +40,8 @@ class Staged:
     layer: str
     table: str
     location: str
+    columns: str  # as declared in CREATE TABLE
     rows: int
-    metrics: dict
     seconds: float
 
 
@@ -105,44 +105,34 @@ class Warehouse:
         return df.select(*cols)
 
     def write_version(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None,
-                      enforce_lengths: bool = False, partition_by: list[str] | None = None,
-                      metrics: list | None = None) -> Staged:
+                      enforce_lengths: bool = False) -> Staged:
         """Write ``df`` to a new version folder without publishing it.
 
-        ``metrics`` are extra aggregate columns observed on ``df`` during the
-        same job (for example counts of rejected rows); the row count is
-        always observed.
+        With ``enforce_lengths`` text longer than declared fails the write,
+        and the table declares its text columns with their lengths.
         """
         started = time.monotonic()
         version = f"{self.root}/{layer}/{table}/v{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
         observed = Observation(f"write_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         conformed = self._conform(df, layout, enforce_lengths)
         conformed = conformed.observe(observed, F.count(F.lit(1)).alias("rows"))
-        extra = None
-        if metrics:
-            extra = Observation(f"metrics_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-            conformed = conformed.observe(extra, *metrics)
-        writer = conformed.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(version)
-        values = dict(observed.get)
-        if extra is not None:
-            values.update(extra.get)
-        return Staged(layer, table, version, int(values.pop("rows", 0) or 0), values,
+        conformed.write.mode("errorifexists").parquet(version)
+        columns = (layout.ddl() if layout is not None and enforce_lengths else
+                   ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in conformed.schema))
+        return Staged(layer, table, version, columns, int(observed.get.get("rows", 0) or 0),
                       time.monotonic() - started)
 
     def commit(self, staged: Staged) -> Published:
         """Point the table at a written version; readers switch at once."""
         started = time.monotonic()
-        self._point(staged.layer, staged.table, staged.location)
+        self._point(staged)
         return Published(staged.table, staged.location, staged.rows,
                          staged.seconds + time.monotonic() - started)
 
     def publish(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None,
-                enforce_lengths: bool = False, partition_by: list[str] | None = None) -> Published:
+                enforce_lengths: bool = False) -> Published:
         """Replace the table's rows with ``df`` (full refresh)."""
-        return self.commit(self.write_version(layer, table, df, layout, enforce_lengths, partition_by))
+        return self.commit(self.write_version(layer, table, df, layout, enforce_lengths))
 
     def append(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None) -> int:
         """Add rows to the table's current version; the files become visible
@@ -155,15 +145,18 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.qualified(layer, table)}")
         return int(observed.get.get("rows", 0) or 0)
 
-    def _point(self, layer: str, table: str, location: str) -> None:
-        name = self.qualified(layer, table)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
-        if self.exists(layer, table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{_sql_path(location)}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{_sql_path(location)}'")
-
-    def publish_view(self, name: str, df: DataFrame) -> None:
-        """Name a query for readers in this session."""
-        df.createOrReplaceTempView(f"{self.name}_{_ident(name)}")
+    def _point(self, staged: Staged) -> None:
+        name = self.qualified(staged.layer, staged.table)
+        location = _sql_path(staged.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(staged.layer)}`")
+        if self.exists(staged.layer, staged.table):
+            def layout(df: DataFrame) -> list:
+                return [(f.name, f.dataType) for f in df.schema]
+
+            if layout(self.read(staged.layer, staged.table)) == layout(self.spark.read.parquet(staged.location)):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                self.spark.sql(f"REFRESH TABLE {name}")
+                return
+            # Columns changed, so the table is declared anew; the files of an external table stay.
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({staged.columns}) USING parquet LOCATION '{location}'")

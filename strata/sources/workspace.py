@@ -10,11 +10,18 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
 
+def _local_folder(spark: SparkSession, prefix: str) -> str:
+    """A fresh temporary folder, for sessions whose tasks run on this machine."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {_CONF} to a folder that all executors share")
+    return tempfile.mkdtemp(prefix=prefix)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local one if unset."""
     sc = spark.sparkContext
@@ -22,7 +29,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get(_CONF, None)
-    folder = configured or tempfile.mkdtemp(prefix="strata-checkpoints-")
+    folder = configured or _local_folder(spark, "strata-checkpoints-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
@@ -36,7 +43,7 @@ def shared_root(spark: SparkSession) -> str:
     ensure_checkpoint_dir(spark)
     folder = spark.conf.get("strata.local.root", None)
     if not folder:
-        folder = tempfile.mkdtemp(prefix="strata-")
+        folder = _local_folder(spark, "strata-")
         spark.conf.set("strata.local.root", folder)
     return folder
 
@@ -44,3 +51,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A folder no earlier run has used, under the shared root."""
     return f"{shared_root(spark)}/strata/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, for results that several jobs use."""
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

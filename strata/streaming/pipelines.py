@@ -171,22 +171,13 @@ def customer_append_handler(warehouse: Warehouse):
     return handle
 
 
-def extract_files_handler(warehouse: Warehouse, done_table: str = "streamed_files"):
-    """foreachBatch handler ingesting whole extract files; files already
-    ingested (recorded after their rows) are skipped on replay."""
+def extract_files_handler(warehouse: Warehouse):
+    """foreachBatch handler ingesting whole extract files.  A replayed batch
+    adds only what its first try did not store."""
     from strata.runs.ingest import ingest_extracts
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch
-        if warehouse.exists("audit", done_table):
-            done = warehouse.read("audit", done_table)
-            lines = lines.join(done, "file_name", "left_anti")
-        ingest_extracts(warehouse, lines, CUSTOMER_EXTRACT)
-        files = lines.select("file_name").distinct()
-        if warehouse.exists("audit", done_table):
-            warehouse.append("audit", done_table, files)
-        else:
-            warehouse.publish("audit", done_table, files)
+        ingest_extracts(warehouse, batch, CUSTOMER_EXTRACT, once_per_file=True)
     return handle
 
 

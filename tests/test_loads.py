@@ -12,6 +12,7 @@ from strata.runs import ingest, layers, loads
 from strata.sources import schemas
 from strata.sources.extracts import CUSTOMER_EXTRACT
 from strata.sources.warehouse import Warehouse
+from strata.streaming import pipelines
 
 HEADER = ",".join(schemas.CRM_CUST_INFO.names)
 
@@ -108,6 +109,55 @@ def test_a_failed_publish_keeps_the_old_star(spark, small_dir, monkeypatch):
         raise RuntimeError("no fact today")
 
     monkeypatch.setattr(layers.gold, "fact_sales", fail)
-    with pytest.raises(RuntimeError):
-        loads.publish_gold(wh)
+    audit = loads.LoadAudit(wh)
+    with pytest.raises(loads.LoadError):
+        loads.publish_gold(wh, audit)
     assert [wh.location("gold", n) for n in names] == before
+    assert {r.table_name: r.status for r in audit.run_rows().collect()} == {
+        "dim_customers": "success", "dim_product": "success", "fact_sales": "failed", None: "failed"}
+
+
+def test_bad_rows_count_per_file(spark, tmp_path):
+    # made-up extract in two files, each with six malformed rows
+    folder = tmp_path / "erp_loc_a101.csv"
+    folder.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_text("cid,cntry\n" + "CS-1,DE\n" + "oops\n" * 6)
+    wh = Warehouse.create(spark, "test_per_file")
+    assert loads.load_bronze_table(wh, str(folder), schemas.ERP_LOC_A101) == 2
+    assert wh.read("bronze", loads.REJECTED_TABLE).groupBy("file_name", "version").count().count() == 2
+
+
+def test_a_repeated_delivery_completes_an_interrupted_one(spark, monkeypatch):
+    # made-up customer file; the first try stops after its rows are stored
+    lines = spark.createDataFrame([("source_crm/cust_info_00001.csv", i + 1, x) for i, x in enumerate(
+        [HEADER, "1,CU1,Ann,Lee,M,F,2024-01-01", "oops"])], "file_name string, line_no long, line string")
+    wh = Warehouse.create(spark, "test_replay")
+    handle = pipelines.extract_files_handler(wh)
+
+    def fail(*_):
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest.extracts, "bad_lines", fail)
+        with pytest.raises(RuntimeError):
+            handle(lines, 0)
+    for _ in range(2):
+        handle(lines, 0)
+    tables = [("bronze", "crm_cust_info_extracts"), ("bronze", ingest.QUARANTINE_TABLE), ("audit", ingest.SUMMARY_TABLE)]
+    assert [wh.read(*t).count() for t in tables] == [1, 1, 1]
+
+
+def test_a_changed_layout_reads_back_exactly(spark):
+    wh = Warehouse.create(spark, "test_layout")
+    wh.publish("bronze", "places", spark.createDataFrame([("CS-1", "DE")], "cid string, cntry string"))
+    wh.publish("bronze", "places", spark.createDataFrame([("CS-1", 7)], "cid string, floor int"))
+    assert [r.asDict() for r in wh.read("bronze", "places").collect()] == [{"cid": "CS-1", "floor": 7}]
+
+
+def test_overlong_text_is_refused(spark):
+    wh = Warehouse.create(spark, "test_lengths")
+    places = spark.createDataFrame([("C" * 51, "DE")], "cid string, cntry string")
+    with pytest.raises(Exception, match="longer than 50"):
+        wh.publish("bronze", "erp_loc_a101", places, schemas.ERP_LOC_A101, enforce_lengths=True)
+    assert not wh.exists("bronze", "erp_loc_a101")

@@ -7,6 +7,7 @@ import pytest
 
 from strata.operators.incremental import rows_after_mark
 from strata.plans import gold, silver
+from strata.runs import checks, layers
 from strata.runs.layers import silver_frames
 from strata.sources.tables import read_source
 
@@ -53,3 +54,27 @@ def test_projection_prunes_columns(spark, small_dir):
     sales = read_source(spark, small_dir, "crm_sales_details").select("sls_due_dt")
     assert "ReadSchema: struct<sls_due_dt:int>" in _plan(sales)
     assert silver.DEFAULT_AS_OF.year == 2026
+
+
+def test_large_lookups_read_the_sales_once(spark, frames):
+    products = spark.createDataFrame([("P-1", 1)], "product_number string, product_key long")
+    customers = spark.createDataFrame([(1, 1)], "customer_id long, customer_key long")
+    facts = gold.fact_sales(frames["silver_sales"], products, customers, broadcast_bytes=0)
+    assert _plan(facts).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("check, expected", [
+    (checks.dq_country_domain, {"erp_loc_a101"}),
+    (checks.dq_product_key_unique, {"crm_prd_info", "erp_px_cat_g1v2"}),
+])
+def test_checks_read_only_their_tables(spark, small_dir, monkeypatch, check, expected):
+    seen = set()
+
+    def read(session, source_dir, name):
+        seen.add(name)
+        return read_source(session, source_dir, name)
+
+    monkeypatch.setattr(layers, "read_source", read)
+    monkeypatch.setattr(checks, "read_source", read)
+    check(spark, small_dir).collect()
+    assert seen == expected

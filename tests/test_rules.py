@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key, superseded_rows
@@ -191,22 +190,20 @@ def test_merge_upsert_refuses_ambiguous_source(spark):
         merge_upsert(target, source, "customerid")
 
 
-def test_rows_are_rows():
-    assert Row(a=1).a == 1
+def test_lookup_without_broadcast_gives_the_same_rows(spark):
+    from strata.operators.lookup import left_lookup
 
-
-def test_lookup_without_broadcast_splits_hot_keys(spark):
-    from strata.operators.lookup import hot_keys, left_lookup
-
-    # a third of the rows share one key; some keys are NULL or unknown
+    # a third of the rows share one key; some keys are NULL or unknown; one key is frequent on the right
     facts = spark.createDataFrame([(i, "HOT" if i % 3 == 0 else (None if i % 7 == 0 else f"k{i % 50}"))
                                    for i in range(3000)], "id long, k string")
-    dim = spark.createDataFrame([("HOT", 1), *[(f"k{i}", i) for i in range(40)]], "dk string, v int")
-    assert hot_keys(facts, F.col("k")) == ["HOT"]
+    dim = spark.createDataFrame([("HOT", 1), (None, 2), *[(f"k{i}", i) for i in range(40)], *[("k1", i) for i in range(99)]],
+                                "dk string, v int")
     got = left_lookup(facts, dim, F.col("k"), "dk", limit_bytes=0)
     expected = left_lookup(facts, dim, F.col("k"), "dk")  # broadcast path
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
-    assert got.count() == 3000
+    assert got.filter("k = 'HOT'").count() == 1000
+    assert got.filter("k IS NULL AND v IS NULL").count() == facts.filter("k IS NULL").count()
+    assert got.filter("k = 'k1'").count() == 100 * facts.filter("k = 'k1'").count()
 
 
 def test_next_in_order_matches_lead_when_one_entity_is_huge(spark):
