@@ -110,3 +110,19 @@ def star_line_counts(facts: DataFrame, customers: DataFrame, products: DataFrame
     joined = left_lookup(joined, lines, F.col("product_key"), "_pk", limit_bytes=broadcast_bytes)
     return (joined.groupBy("country", "product_line", "order_year")
             .agg(F.sum("_lines").cast("bigint").alias("lines")))
+
+
+def sales_by_category_month(facts: DataFrame, products: DataFrame,
+                            broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Sales amount, quantity and lines per product category and order month.
+
+    Facts without a product, category or date form groups of their own.
+    They are summed by product first, so few rows meet the dimension.
+    """
+    by_product = (facts.groupBy("product_key", F.trunc("order_date", "month").alias("order_month"))
+                  .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"),
+                       F.count(F.lit(1)).alias("lines")))
+    categories = products.select(F.col("product_key").alias("_pk"), "category")
+    joined = left_lookup(by_product, categories, F.col("product_key"), "_pk", limit_bytes=broadcast_bytes)
+    return (joined.groupBy("category", "order_month")
+            .agg(*[F.sum(c).alias(c) for c in ("sales_amount", "quantity", "lines")]))

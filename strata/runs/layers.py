@@ -173,3 +173,10 @@ def star_line_counts(spark: SparkSession, source_dir: str, as_of: dt.datetime =
     wh = _star(spark, source_dir, as_of, warehouse)
     return gold.star_line_counts(wh.read("gold", "fact_sales"), wh.read("gold", "dim_customers"),
                                  wh.read("gold", "dim_product"))
+
+
+def sales_by_category_month(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    """Sales amount, quantity and lines by product category and order month."""
+    wh = _star(spark, source_dir, as_of, warehouse)
+    return gold.sales_by_category_month(wh.read("gold", "fact_sales"), wh.read("gold", "dim_product"))

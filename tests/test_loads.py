@@ -7,8 +7,9 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.runs import ingest, layers, loads
+from strata.runs import incremental, ingest, layers, loads
 from strata.sources import schemas
 from strata.sources.extracts import CUSTOMER_EXTRACT
 from strata.sources.warehouse import Warehouse
@@ -161,3 +162,27 @@ def test_overlong_text_is_refused(spark):
     with pytest.raises(Exception, match="longer than 50"):
         wh.publish("bronze", "erp_loc_a101", places, schemas.ERP_LOC_A101, enforce_lengths=True)
     assert not wh.exists("bronze", "erp_loc_a101")
+
+
+def test_customer_history_depends_only_on_the_loads_that_arrived(spark):
+    # made-up loads: a marriage, a respelling, a late location and a record that comes twice
+    d = dt.date
+    customers = spark.createDataFrame([
+        (d(2025, 1, 1), 1, "CS1", None, None, "S", "F", d(2024, 1, 1)),
+        (d(2025, 2, 1), 1, "CS1", None, None, " s", "F", d(2024, 1, 1)),
+        (d(2025, 4, 1), 1, "CS1", None, None, "M", "F", d(2024, 1, 1)),
+        (d(2025, 4, 1), 1, "CS1", None, None, "S", "F", None),
+        (d(2025, 4, 1), None, "CS2", None, None, "S", "F", None),
+    ], "load_date date, cst_id long, cst_key string, cst_firstname string, cst_lastname string,"
+       "cst_marital_status string, cst_gndr string, cst_create_date date")
+    places = spark.createDataFrame([(d(2025, 3, 1), "cs-1 ", "DE"), (d(2025, 3, 1), "CS-1", "France")],
+                                   "load_date date, cid string, cntry string")
+    expected = [(1, "Single", "Female", None, d(2025, 1, 1), d(2025, 2, 28)),
+                (1, "Single", "Female", "Germany", d(2025, 3, 1), d(2025, 3, 31)),
+                (1, "Married", "Female", "Germany", d(2025, 4, 1), None)]
+    wh = Warehouse.create(spark, "test_history")
+    late, early = F.col("load_date") > d(2025, 3, 1), F.col("load_date") < d(2025, 3, 1)
+    for part in (late, early, early):  # the last load first, then the first ones twice
+        incremental.keep_customer_history(wh, customers.filter(part), places)
+    got = [tuple(r) for r in wh.read("silver", "customer_history").orderBy("start_date").collect()]
+    assert got == expected
