@@ -8,9 +8,10 @@ the shuffle, so a frequent key costs one row per map task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,31 +33,9 @@ def duplicate_keys(df: DataFrame, key: str, count_name: str = "cnt",
     return counts.filter(bad)
 
 
-def padded_values(df: DataFrame, columns: Sequence[str], output: Sequence[str] | None = None) -> DataFrame:
-    """Rows where any of ``columns`` has leading or trailing spaces; NULL
-    values never flag."""
-    cond = None
-    for c in columns:
-        flag = F.coalesce(has_surrounding_spaces(c), F.lit(False))
-        cond = flag if cond is None else cond | flag
-    return df.filter(cond).select(*(output or df.columns))
-
-
-def distinct_values(df: DataFrame, columns: Sequence[str], sort: bool = False) -> DataFrame:
-    """Distinct values (NULL is one value), optionally sorted ascending."""
-    out = df.select(*columns).distinct()
-    return out.orderBy(*[F.col(c).asc_nulls_first() for c in columns]) if sort else out
-
-
-def rows_where(df: DataFrame, condition: Column, output: Sequence[str | Column] | None = None) -> DataFrame:
-    """Rows for which ``condition`` is true (NULL does not flag)."""
-    return df.filter(F.coalesce(condition, F.lit(False))).select(*(output or df.columns))
-
-
-def out_of_range(df: DataFrame, column: str, low, high) -> DataFrame:
-    """Distinct non-NULL values below ``low`` or above ``high``."""
-    c = F.col(column)
-    return df.filter((c < F.lit(low)) | (c > F.lit(high))).select(column).distinct()
+def any_padded(*columns: str) -> Column:
+    """Whether any of ``columns`` has leading or trailing spaces; NULL never does."""
+    return reduce(or_, (F.coalesce(has_surrounding_spaces(c), F.lit(False)) for c in columns))
 
 
 def missing_parents(facts: DataFrame, parents: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
@@ -64,41 +43,75 @@ def missing_parents(facts: DataFrame, parents: Sequence[tuple[str, DataFrame, st
     columns alongside (NULL where unmatched).
 
     ``parents`` lists (fact key column, parent table, parent key column).
-    A NULL fact key never matches.
+    A NULL fact key never matches.  The facts meet the parents' keys only;
+    the other columns are looked up for the rows found.
     """
     out = facts
-    hits = []
     for i, (fact_key, parent, parent_key) in enumerate(parents):
-        hit = f"_hit_{i}"
-        right = parent.withColumnRenamed(parent_key, f"_pk_{i}").withColumn(hit, F.lit(True))
-        out = left_lookup(out, right, F.col(fact_key), f"_pk_{i}")
-        hits.append(hit)
-    orphan = None
-    for hit in hits:
-        flag = F.col(hit).isNull()
-        orphan = flag if orphan is None else orphan | flag
-    return out.filter(orphan).drop(*hits)
+        keys = parent.select(F.col(parent_key).alias(f"_pk_{i}")).distinct().withColumn(f"_hit_{i}", F.lit(True))
+        out = left_lookup(out, keys, F.col(fact_key), f"_pk_{i}")
+    hits = [f"_hit_{i}" for i in range(len(parents))]
+    out = out.filter(reduce(or_, (F.col(hit).isNull() for hit in hits))).drop(*hits)
+    for i, (fact_key, parent, parent_key) in enumerate(parents):
+        out = left_lookup(out, parent.withColumnRenamed(parent_key, f"_pk_{i}"), F.col(fact_key), f"_pk_{i}")
+    return out
 
 
 @dataclass(frozen=True)
 class Check:
-    """A named check over a dict of tables."""
+    """A named check; called with a dict of tables, it returns its rows."""
     name: str
     kind: str
     run: Callable[[dict[str, DataFrame]], DataFrame]
 
+    def __call__(self, tables: dict[str, DataFrame]) -> DataFrame:
+        return self.run(tables)
+
+
+@dataclass(frozen=True)
+class RowCheck:
+    """A check that looks at the rows of one table one by one.
 
-def summarize(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: check_name, kind, result_rows, passed (NULL for
-    profiles).  Built as one union, so a single job evaluates every check."""
-    rows = []
+    It returns the SQL expressions ``output`` (all columns if there are none)
+    of the rows for which ``condition`` is true, or of all rows without a
+    condition.  With ``distinct`` each result appears once, in order.
+    """
+    name: str
+    kind: str
+    table: str
+    condition: Callable[[], Column] = lambda: F.lit(True)
+    output: tuple[str, ...] = ()
+    distinct: bool = False
+
+    def __call__(self, tables: dict[str, DataFrame]) -> DataFrame:
+        found = tables[self.table].filter(self.condition()).selectExpr(*(self.output or ("*",)))
+        return found.distinct().orderBy(*[F.col(c).asc_nulls_first() for c in found.columns]) if self.distinct else found
+
+    def count(self) -> Column:
+        """The number of rows that the check returns, as an aggregate over its table."""
+        if self.distinct:
+            return F.count_distinct(F.when(self.condition(), F.struct(*map(F.expr, self.output))))
+        return F.count_if(self.condition())
+
+
+def summarize(checks: Sequence[Check | RowCheck], tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per check: check_name, kind, result_rows, passed (NULL for profiles).
+
+    One aggregate counts all row checks of a table.
+    """
+    by_table: dict[str, list[RowCheck]] = {}
+    counts = []
     for check in checks:
-        counted = check.run(tables).agg(F.count(F.lit(1)).alias("result_rows"))
-        passed = (F.col("result_rows") == 0) if check.kind == VIOLATION else F.lit(None).cast("boolean")
-        rows.append(counted.select(F.lit(check.name).alias("check_name"), F.lit(check.kind).alias("kind"),
-                                   F.col("result_rows").cast("bigint").alias("result_rows"),
-                                   passed.alias("passed")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        if isinstance(check, RowCheck):
+            by_table.setdefault(check.table, []).append(check)
+        else:
+            counts.append(([check], check(tables).agg(F.count(F.lit(1)).alias(check.name))))
+    for table, group in by_table.items():
+        counts.append((group, tables[table].agg(*[check.count().alias(check.name) for check in group])))
+
+    def result(check: Check | RowCheck) -> Column:
+        passed = F.col(check.name) == 0 if check.kind == VIOLATION else F.lit(None).cast("boolean")
+        return F.struct(F.lit(check.name).alias("check_name"), F.lit(check.kind).alias("kind"),
+                        F.col(check.name).alias("result_rows"), passed.alias("passed"))
+
+    return reduce(DataFrame.unionByName, (counted.select(F.inline(F.array(*map(result, group)))) for group, counted in counts))

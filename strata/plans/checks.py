@@ -8,9 +8,8 @@ the three gold tables (``dim_customers``, ``dim_product``, ``fact_sales``).
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import breaks_sales_identity, fold, int_date_cause, text_length
@@ -21,12 +20,10 @@ from strata.operators.quality import (
     PROFILE,
     VIOLATION,
     Check,
-    distinct_values,
+    RowCheck,
+    any_padded,
     duplicate_keys,
     missing_parents,
-    out_of_range,
-    padded_values,
-    rows_where,
 )
 from strata.plans.silver import DEFAULT_AS_OF, customer_ties
 from strata.sources import schemas
@@ -36,88 +33,69 @@ OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
 DUE_DATE_LOW, DUE_DATE_HIGH = 19000101, 20500101
 
 
-def dq_customer_pk(t: dict[str, DataFrame]) -> DataFrame:
-    return duplicate_keys(t["silver_customers"], "cst_id", "cnt")
-
-
-def dq_customer_key_spaces(t: dict[str, DataFrame]) -> DataFrame:
-    return padded_values(t["silver_customers"], ["cst_key"], ["cst_key"])
-
-
-def dq_marital_domain(t: dict[str, DataFrame]) -> DataFrame:
-    return distinct_values(t["silver_customers"], ["cst_marital_status"])
-
-
-def dq_product_pk(t: dict[str, DataFrame]) -> DataFrame:
-    return duplicate_keys(t["silver_products"], "prd_id", "cnt")
-
-
-def dq_product_name_spaces(t: dict[str, DataFrame]) -> DataFrame:
-    return padded_values(t["silver_products"], ["prd_nm"], ["prd_nm"])
-
-
-def dq_product_cost(t: dict[str, DataFrame]) -> DataFrame:
-    c = F.col("prd_cost")
-    return rows_where(t["silver_products"], (c < 0) | c.isNull(), ["prd_cost"])
-
-
-def dq_product_line_domain(t: dict[str, DataFrame]) -> DataFrame:
-    return distinct_values(t["silver_products"], ["prd_line"])
-
-
-def dq_product_date_order(t: dict[str, DataFrame]) -> DataFrame:
-    return rows_where(t["silver_products"], F.col("prd_end_dt") < F.col("prd_start_dt"))
-
-
-def dq_raw_due_date(t: dict[str, DataFrame]) -> DataFrame:
+dq_customer_pk = Check(
+    "dq_customer_pk", VIOLATION, lambda t: duplicate_keys(t["silver_customers"], "cst_id", "cnt"))
+dq_customer_key_spaces = RowCheck(
+    "dq_customer_key_spaces", VIOLATION, "silver_customers", lambda: any_padded("cst_key"), ("cst_key",))
+dq_marital_domain = RowCheck(
+    "dq_marital_domain", PROFILE, "silver_customers", output=("cst_marital_status",), distinct=True)
+
+dq_product_pk = Check(
+    "dq_product_pk", VIOLATION, lambda t: duplicate_keys(t["silver_products"], "prd_id", "cnt"))
+dq_product_name_spaces = RowCheck(
+    "dq_product_name_spaces", VIOLATION, "silver_products", lambda: any_padded("prd_nm"), ("prd_nm",))
+dq_product_cost = RowCheck(
+    "dq_product_cost", VIOLATION, "silver_products",
+    lambda: F.col("prd_cost").isNull() | (F.col("prd_cost") < 0), ("prd_cost",))
+dq_product_line_domain = RowCheck(
+    "dq_product_line_domain", PROFILE, "silver_products", output=("prd_line",), distinct=True)
+dq_product_date_order = RowCheck(
+    "dq_product_date_order", VIOLATION, "silver_products", lambda: F.col("prd_end_dt") < F.col("prd_start_dt"))
+
+
+def bad_raw_due_date() -> Column:
+    """Whether a raw due date is no plausible yyyyMMdd number."""
     d = F.col("sls_due_dt")
-    bad = ((d <= 0) | (F.length(d.cast("string")) != 8)
-           | (d > DUE_DATE_HIGH) | (d < DUE_DATE_LOW))
-    return rows_where(t["crm_sales_details"], bad, [F.nullif(d, F.lit(0)).alias("sls_due_dt")])
+    return (d <= 0) | (F.length(d.cast("string")) != 8) | (d > DUE_DATE_HIGH) | (d < DUE_DATE_LOW)
 
 
-def dq_sales_date_order(t: dict[str, DataFrame]) -> DataFrame:
+def ordered_too_late() -> Column:
+    """Whether an order is dated after its shipping or due date."""
     o = F.col("sls_order_dt")
-    return rows_where(t["silver_sales"], (o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt")))
-
-
-def dq_sales_identity(t: dict[str, DataFrame]) -> DataFrame:
-    triples = ["sls_sales", "sls_quantity", "sls_price"]
-    bad = t["silver_sales"].filter(breaks_sales_identity(*triples))
-    return distinct_values(bad, triples, sort=True)
-
-
-def dq_birthdate_range(t: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return out_of_range(t["silver_demographics"], "bdate", OLDEST_BIRTHDATE, as_of.date())
+    return (o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt"))
 
 
-def dq_gender_domain(t: dict[str, DataFrame]) -> DataFrame:
-    return distinct_values(t["silver_demographics"], ["gen"])
+_MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 
+dq_raw_due_date = RowCheck(
+    "dq_raw_due_date", VIOLATION, "crm_sales_details", bad_raw_due_date, ("nullif(sls_due_dt, 0) AS sls_due_dt",))
+dq_sales_date_order = RowCheck("dq_sales_date_order", VIOLATION, "silver_sales", ordered_too_late)
+dq_sales_identity = RowCheck(
+    "dq_sales_identity", VIOLATION, "silver_sales", lambda: breaks_sales_identity(*_MEASURES), _MEASURES, distinct=True)
 
-def dq_country_domain(t: dict[str, DataFrame]) -> DataFrame:
-    return distinct_values(t["silver_locations"], ["cntry"], sort=True)
 
+def dq_birthdate_range(as_of: dt.datetime = DEFAULT_AS_OF) -> RowCheck:
+    return RowCheck("dq_birthdate_range", VIOLATION, "silver_demographics",
+                    lambda: (F.col("bdate") < F.lit(OLDEST_BIRTHDATE)) | (F.col("bdate") > F.lit(as_of.date())),
+                    ("bdate",), distinct=True)
 
-def dq_category_spaces(t: dict[str, DataFrame]) -> DataFrame:
-    return padded_values(t["silver_categories"], ["cat", "subcat", "maintenance"])
 
+dq_gender_domain = RowCheck("dq_gender_domain", PROFILE, "silver_demographics", output=("gen",), distinct=True)
+dq_country_domain = RowCheck("dq_country_domain", PROFILE, "silver_locations", output=("cntry",), distinct=True)
+dq_category_spaces = RowCheck(
+    "dq_category_spaces", VIOLATION, "silver_categories", lambda: any_padded("cat", "subcat", "maintenance"))
+dq_maintenance_domain = RowCheck(
+    "dq_maintenance_domain", PROFILE, "silver_categories", output=("maintenance",), distinct=True)
 
-def dq_maintenance_domain(t: dict[str, DataFrame]) -> DataFrame:
-    return distinct_values(t["silver_categories"], ["maintenance"])
+dq_customer_key_unique = Check(
+    "dq_customer_key_unique", VIOLATION,
+    lambda t: duplicate_keys(t["dim_customers"], "customer_key", "duplicate_count", null_is_violation=False))
+dq_product_key_unique = Check(
+    "dq_product_key_unique", VIOLATION,
+    lambda t: duplicate_keys(t["dim_product"], "product_key", "duplicate_count", null_is_violation=False))
 
 
-def dq_customer_key_unique(t: dict[str, DataFrame]) -> DataFrame:
-    return duplicate_keys(t["dim_customers"], "customer_key", "duplicate_count",
-                          null_is_violation=False)
-
-
-def dq_product_key_unique(t: dict[str, DataFrame]) -> DataFrame:
-    return duplicate_keys(t["dim_product"], "product_key", "duplicate_count",
-                          null_is_violation=False)
-
-
-def dq_fact_orphans(t: dict[str, DataFrame]) -> DataFrame:
+def _fact_orphans(t: dict[str, DataFrame]) -> DataFrame:
     customers = t["dim_customers"]
     products = t["dim_product"]
     out = missing_parents(t["fact_sales"], [("customer_key", customers, "customer_key"),
@@ -127,28 +105,31 @@ def dq_fact_orphans(t: dict[str, DataFrame]) -> DataFrame:
     return out.select(*schemas.FACT_SALES.names, *cust_cols, *prod_cols)
 
 
-def standard_checks(as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[Check, ...]:
+dq_fact_orphans = Check("dq_fact_orphans", VIOLATION, _fact_orphans)
+
+
+def standard_checks(as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[Check | RowCheck, ...]:
     """The nineteen checks run after every load, in reporting order."""
     return (
-        Check("dq_customer_pk", VIOLATION, dq_customer_pk),
-        Check("dq_customer_key_spaces", VIOLATION, dq_customer_key_spaces),
-        Check("dq_marital_domain", PROFILE, dq_marital_domain),
-        Check("dq_product_pk", VIOLATION, dq_product_pk),
-        Check("dq_product_name_spaces", VIOLATION, dq_product_name_spaces),
-        Check("dq_product_cost", VIOLATION, dq_product_cost),
-        Check("dq_product_line_domain", PROFILE, dq_product_line_domain),
-        Check("dq_product_date_order", VIOLATION, dq_product_date_order),
-        Check("dq_raw_due_date", VIOLATION, dq_raw_due_date),
-        Check("dq_sales_date_order", VIOLATION, dq_sales_date_order),
-        Check("dq_sales_identity", VIOLATION, dq_sales_identity),
-        Check("dq_birthdate_range", VIOLATION, partial(dq_birthdate_range, as_of=as_of)),
-        Check("dq_gender_domain", PROFILE, dq_gender_domain),
-        Check("dq_country_domain", PROFILE, dq_country_domain),
-        Check("dq_category_spaces", VIOLATION, dq_category_spaces),
-        Check("dq_maintenance_domain", PROFILE, dq_maintenance_domain),
-        Check("dq_customer_key_unique", VIOLATION, dq_customer_key_unique),
-        Check("dq_product_key_unique", VIOLATION, dq_product_key_unique),
-        Check("dq_fact_orphans", VIOLATION, dq_fact_orphans),
+        dq_customer_pk,
+        dq_customer_key_spaces,
+        dq_marital_domain,
+        dq_product_pk,
+        dq_product_name_spaces,
+        dq_product_cost,
+        dq_product_line_domain,
+        dq_product_date_order,
+        dq_raw_due_date,
+        dq_sales_date_order,
+        dq_sales_identity,
+        dq_birthdate_range(as_of),
+        dq_gender_domain,
+        dq_country_domain,
+        dq_category_spaces,
+        dq_maintenance_domain,
+        dq_customer_key_unique,
+        dq_product_key_unique,
+        dq_fact_orphans,
     )
 
 

@@ -8,11 +8,10 @@ whole load first and checks the tables as published.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.quality import summarize
+from strata.operators.quality import Check, RowCheck, summarize
 from strata.plans import checks
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.runs.layers import dim_customers, dim_product, publish_star, silver_frames
@@ -40,11 +39,11 @@ def _star_tables(spark: SparkSession, source_dir: str, as_of: dt.datetime,
     return tables
 
 
-def _silver_check(check: Callable[[dict[str, DataFrame]], DataFrame]):
+def _silver_check(check: Check | RowCheck):
     def run(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
         return check(_silver_tables(spark, source_dir, as_of))
-    run.__name__ = check.__name__
-    run.__doc__ = f"Run check {check.__name__} over freshly built silver tables."
+    run.__name__ = check.name
+    run.__doc__ = f"Run check {check.name} over freshly built silver tables."
     return run
 
 
@@ -67,7 +66,7 @@ dq_maintenance_domain = _silver_check(checks.dq_maintenance_domain)
 
 def dq_birthdate_range(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Birth dates that are implausible on the day of the load."""
-    return checks.dq_birthdate_range(_silver_tables(spark, source_dir, as_of), as_of)
+    return checks.dq_birthdate_range(as_of)(_silver_tables(spark, source_dir, as_of))
 
 
 def dq_customer_key_unique(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

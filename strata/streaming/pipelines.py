@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions import breaks_sales_identity, fold
 from strata.operators.dedup import latest_per_key
 from strata.operators.incremental import latest_changes, merge_upsert, refresh_latest
-from strata.plans.checks import DUE_DATE_HIGH, DUE_DATE_LOW
+from strata.plans.checks import bad_raw_due_date, ordered_too_late
 from strata.plans.silver import cleanse_customers, cleanse_sales
 from strata.sources import schemas
 from strata.sources.extracts import CUSTOMER_EXTRACT
@@ -107,14 +107,10 @@ def sales_violation_counts(sales: DataFrame) -> DataFrame:
     """Running counts of three sales rules: raw due dates out of range,
     orders after ship or due date, and broken sales identities.  A global
     aggregate: its state is three numbers."""
-    d = F.col("sls_due_dt")
-    raw_due = ((d <= 0) | (F.length(d.cast("string")) != 8) | (d > DUE_DATE_HIGH) | (d < DUE_DATE_LOW))
-    clean = sales.select(raw_due.alias("_raw_due"), *cleanse_sales(sales))
-    o = F.col("sls_order_dt")
-    order = (o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt"))
+    clean = sales.select(bad_raw_due_date().alias("_raw_due"), *cleanse_sales(sales))
     return clean.agg(
-        F.count_if(F.coalesce(F.col("_raw_due"), F.lit(False))).alias("raw_due_date"),
-        F.count_if(F.coalesce(order, F.lit(False))).alias("date_order"),
+        F.count_if("_raw_due").alias("raw_due_date"),
+        F.count_if(ordered_too_late()).alias("date_order"),
         F.count_if(breaks_sales_identity("sls_sales", "sls_quantity", "sls_price")).alias("sales_identity"))
 
 
