@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources import schemas
 from strata.sources.schemas import Layout
+from strata.sources.workspace import written
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
@@ -48,6 +49,23 @@ SALES_EXTRACT = ExtractFormat("sales", "source_crm/sales_details_", schemas.CRM_
 EXTRACT_FORMATS = (CUSTOMER_EXTRACT, SALES_EXTRACT)
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` of whole text files with their ``line_no``, from 1 in each file.
+
+    ``lines`` comes straight from a text source, with file_name, line and
+    block: where the part of the file starts that the line was read with.
+    Spark reads a part's lines in order, so a line's number is its place in
+    its part plus the lines of the parts before.
+    """
+    placed = written(lines.withColumn("place", F.monotonically_increasing_id()), "placed_lines")
+    parts = placed.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select("file_name", "block",
+                          (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return (placed.join(shifts, ["file_name", "block"])
+            .select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"))
+
+
 def _field_value(fields: Column, i: int) -> Column:
     raw = F.try_element_at(fields, F.lit(i + 1))
     return F.when(raw != "", raw)

@@ -22,7 +22,7 @@ from strata.operators.incremental import latest_changes, merge_upsert, refresh_l
 from strata.plans.checks import bad_raw_due_date, ordered_too_late
 from strata.plans.silver import cleanse_customers, cleanse_sales
 from strata.sources import schemas
-from strata.sources.extracts import CUSTOMER_EXTRACT
+from strata.sources.extracts import CUSTOMER_EXTRACT, number_lines
 from strata.sources.schemas import Layout
 from strata.sources.tables import table_path
 from strata.sources.warehouse import Warehouse
@@ -47,20 +47,19 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, layout: Layout
 
 def extract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
                         file_name_pattern: str = r"(source_[^/]+/[^/]+)$") -> DataFrame:
-    """Extract files landing in a folder, one row per line: file_name (taken
-    from the decoded file URI by ``file_name_pattern``, then URL-decoded, so
-    a name may be an encoded folder name), line_no (1-based) and line.  Each file is read whole, so it is validated within a single
-    micro-batch."""
+    """Lines of the extract files that land in a folder.
+
+    Returns file_name (taken from the decoded file URI by
+    ``file_name_pattern``, then URL-decoded, so a name may be an encoded
+    folder name), block and line, for ``extracts.number_lines``.  A file's
+    lines all arrive in one micro-batch.
+    """
     root = landing_dir.rstrip("/") + "/"
-    whole = (spark.readStream.option("recursiveFileLookup", True)
-             .option("maxFilesPerTrigger", files_per_batch).text(root, wholetext=True))
+    lines = (spark.readStream.option("recursiveFileLookup", True)
+             .option("maxFilesPerTrigger", files_per_batch).option("lineSep", "\n").text(root))
     path = F.url_decode(F.col("_metadata.file_path"))
-    relative = F.url_decode(F.regexp_extract(path, file_name_pattern, 1))
-    # A line feed ends a line; a final one does not start another line.
-    text = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = whole.select(relative.alias("file_name"),
-                         F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return lines.select(F.url_decode(F.regexp_extract(path, file_name_pattern, 1)).alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
 
 # --- sinks -----------------------------------------------------------------------
@@ -173,7 +172,7 @@ def extract_files_handler(warehouse: Warehouse):
     from strata.runs.ingest import ingest_extracts
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_extracts(warehouse, batch, CUSTOMER_EXTRACT, once_per_file=True)
+        ingest_extracts(warehouse, number_lines(batch), CUSTOMER_EXTRACT, once_per_file=True)
     return handle
 
 

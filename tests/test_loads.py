@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.runs import incremental, ingest, layers, loads
 from strata.sources import schemas
-from strata.sources.extracts import CUSTOMER_EXTRACT
+from strata.sources.extracts import CUSTOMER_EXTRACT, number_lines
 from strata.sources.warehouse import Warehouse
 from strata.streaming import pipelines
 
@@ -131,8 +131,8 @@ def test_bad_rows_count_per_file(spark, tmp_path):
 
 def test_a_repeated_delivery_completes_an_interrupted_one(spark, monkeypatch):
     # made-up customer file; the first try stops after its rows are stored
-    lines = spark.createDataFrame([("source_crm/cust_info_00001.csv", i + 1, x) for i, x in enumerate(
-        [HEADER, "1,CU1,Ann,Lee,M,F,2024-01-01", "oops"])], "file_name string, line_no long, line string")
+    lines = spark.createDataFrame([("source_crm/cust_info_00001.csv", 0, x) for x in (
+        HEADER, "1,CU1,Ann,Lee,M,F,2024-01-01", "oops")], "file_name string, block long, line string").coalesce(1)
     wh = Warehouse.create(spark, "test_replay")
     handle = pipelines.extract_files_handler(wh)
 
@@ -186,3 +186,24 @@ def test_customer_history_depends_only_on_the_loads_that_arrived(spark):
         incremental.keep_customer_history(wh, customers.filter(part), places)
     got = [tuple(r) for r in wh.read("silver", "customer_history").orderBy("start_date").collect()]
     assert got == expected
+
+
+def test_lines_keep_their_numbers_when_files_are_read_in_parts(spark, tmp_path):
+    texts = {"long": [f"{i}," + "x" * (i % 90) for i in range(1, 801)], "short": ["1,", "", "3,\r", ""]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000b")
+    try:
+        found, blocks = {}, set()
+
+        def number(batch, batch_id):
+            blocks.update(r["block"] for r in batch.select("block").distinct().collect())
+            found.update({(r["file_name"], r["line_no"]): r["line"] for r in number_lines(batch).collect()})
+
+        lines = pipelines.extract_file_stream(spark, str(tmp_path), files_per_batch=2, file_name_pattern="([^/]+)$")
+        pipelines.for_each_batch(lines, number, str(tmp_path / "_checkpoint")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    assert len(blocks) > 5
+    assert found == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
