@@ -27,6 +27,10 @@ _ASIDE_ROLES = frozenset("""
     contentinfo cookie cookies disclaimer disqus footer form masthead menu modal nav navbar navigation newsletter notice
     notices pager pagination popup promo promoted reader-comments related reply replies search share sharing sidebar
     signup social sponsor sponsored subscribe subscription toolbar widget""".split())
+# Of these, words for lists of other texts, which may be articles themselves.
+_OTHER_TEXTS = frozenset("comment comments disqus promo promoted related reply replies sponsor sponsored".split())
+# "has-sidebar" or "no-comments" tells of an element beside or inside, not of the one so named.
+_TELLING = re.compile(r"(?:^|[-_])(?:has|have|hide|no|not|show|with|without)[-_].*")
 # Elements that stand within a line of text; all others end a block.
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp
     small span strike strong sub sup time tt u var wbr""".split())
@@ -47,26 +51,35 @@ _WORD = 1.0  # what a word adds to a stretch
 _LEAST, _MOST = 0.001, 2.0  # what a tag takes off at least and at most
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+_NAMED, _ASIDE_FOR_SURE = 1, 2
+
+
+def _aside_level(tag: str, attributes: str, in_article: bool) -> int:
+    """0 for none, ``_NAMED`` if only part of a name says so, as in "sidebar-layout", which may be a wrapper."""
     if tag in _ASIDE and not (tag == "header" and in_article):
-        return True
+        return _ASIDE_FOR_SURE
     if "=" not in attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return 0
     roles = " ".join("".join(m) for m in _ROLE.findall(attributes)).lower().split()
-    return any(r in _ASIDE_ROLES or not _ASIDE_ROLES.isdisjoint(re.split("[-_]+", r)) for r in roles)
+    if not _ASIDE_ROLES.isdisjoint(roles):
+        return _ASIDE_FOR_SURE
+    found = _ASIDE_ROLES.intersection(w for r in roles for w in re.split("[-_]+", _TELLING.sub("", r)))
+    return 0 if not found else _NAMED if found.isdisjoint(_OTHER_TEXTS) else _ASIDE_FOR_SURE
 
 
-def read_page(html: str) -> Iterator[tuple[str, str, bool, bool]]:
+def read_page(html: str, least: int = _NAMED) -> Iterator[tuple[str, str, bool, bool]]:
     """The parts of a page in order: (tag or "", text, aside, marked).
 
-    ``aside``: inside an element that never holds the main text; ``marked``:
-    inside an ``article`` or ``main`` element.  Missing end tags are made up for.
+    ``aside``: inside an element that never holds the main text, by a level of
+    at least ``least``; ``marked``: inside an ``article`` or ``main`` element.
+    An article shows that a ``_NAMED`` element around it is a wrapper, and
+    ``main`` is never part of an aside.  Missing end tags are made up for.
     """
-    open_: list[tuple[str, bool, bool]] = []  # (tag, aside, marked), each with what holds around it
-    at, aside, marked = 0, False, False
+    open_: list[tuple[str, int, bool]] = []  # (tag, aside, marked), each with what holds around it
+    at, aside, marked = 0, 0, False
     for m in _MARKUP.finditer(html):
         if m.start() > at:
-            yield "", html[at:m.start()], aside, marked
+            yield "", html[at:m.start()], aside >= least, marked
         at = m.end()
         tag = (m["tag"] or m["raw"] or "").lower()
         if not m["tag"]:
@@ -77,20 +90,23 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool, bool]]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
             if depth is not None:
                 del open_[depth:]
-                aside, marked = open_[-1][1:] if open_ else (False, False)
+                aside, marked = open_[-1][1:] if open_ else (0, False)
         else:
             if tag in _BLOCKS and open_ and any(t == "p" for t, _, _ in open_[-4:]):
                 depth = max(i for i, (t, _, _) in enumerate(open_) if t == "p")
                 if all(t in _INLINE for t, _, _ in open_[depth + 1:]):
                     del open_[depth:]
-                    aside, marked = open_[-1][1:] if open_ else (False, False)
+                    aside, marked = open_[-1][1:] if open_ else (0, False)
             if tag not in _VOID and not m["attributes"].endswith("/"):
-                aside = aside or _is_aside(tag, m["attributes"], marked)
+                if tag == "main" or tag == "article" and aside == _NAMED:
+                    aside = 0
+                if aside < _ASIDE_FOR_SURE:
+                    aside = max(aside, _aside_level(tag, m["attributes"], marked))
                 marked = marked or tag in ("article", "main")
                 open_.append((tag, aside, marked))
-        yield tag, "", aside, marked
+        yield tag, "", aside >= least, marked
     if at < len(html):
-        yield "", html[at:], aside, marked
+        yield "", html[at:], aside >= least, marked
 
 
 def count_tags(pages: DataFrame, html: str) -> DataFrame:
@@ -117,15 +133,16 @@ def tag_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
             for r in count_tags(pages, html).collect()}
 
 
-def main_text(html: str, weights: dict[str, float]) -> str:
+def main_text(html: str, weights: dict[str, float], least: int = _NAMED) -> str:
     """The best stretch of a page without its tags and without asides in it.
 
     Asides are left out anyway, so they neither add nor take anything.  Where
     the page marks its main text, lists and links in it don't count against it.
+    If nothing is left, parts of names don't make an aside.
     """
     parts: list[str] = []
     best, total, start = (0.0, 0, 0), 0.0, 0  # best: sum, first part, end
-    for tag, text, aside, marked in read_page(html):
+    for tag, text, aside, marked in read_page(html, least):
         if tag:
             total -= _LEAST if aside or marked else weights.get(tag, _LEAST)
             parts.append("" if tag in _INLINE else " ")
@@ -137,7 +154,8 @@ def main_text(html: str, weights: dict[str, float]) -> str:
             total, start = 0.0, len(parts)
         elif total > best[0]:
             best = (total, start, len(parts))
-    return " ".join("".join(parts[best[1]:best[2]]).split())
+    text = " ".join("".join(parts[best[1]:best[2]]).split())
+    return text if text or least > _NAMED else main_text(html, weights, _ASIDE_FOR_SURE)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", carry: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -16,6 +16,11 @@ PAGES = {
     "<article><header><h1>Own header</h1></header>text<script>var t='</p>';</script></article>": "Own header text",
     "<article>cut off in a <b>tag</b> <a hre": "cut off in a tag",
     "<article><p>text</p><form>Name <input> <button>Send</button></form><section class='reader comments'><p>so true</p></section></article>": "text",
+    "<div class='site has-sidebar'><article>In a wrapper</article><div class=sidebar>More</div></div>": "In a wrapper",
+    "<div class='sidebar-layout'><article>In a layout</article><div class='sidebar-box'>More</div></div>": "In a layout",
+    "<article><div class='content-with-sidebar no-comments'>Wrapped inside</div></article>": "Wrapped inside",
+    "<div id='sidebar-right'><p>No article element here</p><footer>us</footer></div>": "No article element here",
+    "<main>text</main><div class='comment-list'><article>so true, so very true</article></div>": "text",
     "no markup at all": "no markup at all", "": "", "<p></p>": "", "&am": "&am",
 }
 
