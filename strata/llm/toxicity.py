@@ -20,7 +20,7 @@ from math import log, log2
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.corpus import stored
@@ -34,7 +34,7 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "trash collection", "clown
 _HOMOGLYPHS = dict(zip("авеёкмнорстухіјѕԁһԛԝαβεικνορτυχ", "abeekmhopctyxijsdhqwabeiknoptux"))
 _DIGITS = dict(zip("0134578@$", "oieastbas"))
 
-_SHORTEST, _LONGEST = 4, 12  # letters of a lexicon entry
+_SHORTEST, _LONGEST = 4, 12  # letters of the beginning of a word; shorter words are entries as a whole, with the space after
 
 
 class _Fold(dict):
@@ -104,7 +104,9 @@ def count_prefixes(sample: DataFrame) -> DataFrame:
         seen: Counter = Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["label"]):
-                found = {w[:n] for w in set(fold(text).split()) for n in range(_SHORTEST, min(len(w), _LONGEST) + 1)}
+                words = set(fold(text).split())
+                found = {w[:n] for w in words for n in range(_SHORTEST, min(len(w), _LONGEST) + 1)}
+                found |= {f"{w} " for w in words if len(w) < _SHORTEST}
                 seen.update((p, toxic > 0) for p in found)
         yield pd.DataFrame([(p, t, n) for (p, t), n in seen.items()], columns=["prefix", "toxic", "n"])
 
@@ -136,26 +138,39 @@ def choose_entries(counts: dict[str, tuple[int, int]], n_toxic: int, n_other: in
     return entries
 
 
-def learn_lexicon(sample: DataFrame, least_weight: float = 3.0, least_texts: int = 3,
-                  least_share: float = 0.01) -> Lexicon:
+def evidence(toxic: Column, other: Column, share: float) -> Column:
+    """How unlikely it is that so many of an entry's texts are toxic by chance, as a negative log.
+
+    The Chernoff bound for a binomial draw in which ``share`` of all texts are toxic.
+    """
+    def part(n: Column, expected: float) -> Column:
+        return F.when(n > 0, n * F.log(n / ((toxic + other) * expected))).otherwise(0.0)
+
+    return part(toxic, share) + part(other, 1 - share)
+
+
+def learn_lexicon(sample: DataFrame, least_weight: float = 3.0, least_texts: int = 3) -> Lexicon:
     """A lexicon from labelled texts (``text``, ``label``), a bounded sample.
 
-    Equal texts count once.  Entries occur in at least ``least_texts`` and
-    ``least_share`` of the toxic ones.
+    Equal texts count once.  Entries occur in at least ``least_texts`` toxic
+    ones, and so much more often than in others that among all beginnings of
+    words less than one would by chance.
     """
     sample = stored(sample.dropDuplicates(["text"]), "labelled")
     sizes = {bool(r["toxic"]): r["n"] for r in sample.groupBy((F.col("label") > 0).alias("toxic"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_other = sizes.get(True, 0), sizes.get(False, 0)
-    telling = count_prefixes(sample).filter((F.col("toxic") >= max(least_texts, least_share * n_toxic))
-                                            & (F.col("toxic") * n_other > 5 * F.col("other") * n_toxic))
+    if not n_toxic or not n_other:
+        return Lexicon({}, 1.0)
+    prefixes = stored(count_prefixes(sample), "prefixes")
+    chance = evidence(F.col("toxic"), F.col("other"), n_toxic / (n_toxic + n_other))
+    telling = prefixes.filter((F.col("toxic") >= least_texts) & (F.col("toxic") * n_other > 5 * F.col("other") * n_toxic)
+                              & (chance > log(max(prefixes.count(), 1))))
     counts = {r["prefix"]: (r["toxic"], r["other"]) for r in telling.collect()}
     lexicon = Lexicon(choose_entries(counts, n_toxic, n_other, least_weight), 1.0)
 
     density = F.pandas_udf(lambda texts: texts.map(lexicon.density), "double")
     seen = sample.select(density("text").alias("density"), "label").toPandas().sort_values("density")
-    if not n_toxic or not n_other:
-        return lexicon
     # The threshold with the fewest mistakes, in the middle between two texts.
     toxic = (seen["label"] > 0).to_numpy()
     mistakes = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(~toxic[::-1])[::-1], [0]])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.quality_classifier import score_quality
-from strata.llm.toxicity import Lexicon, fold, score_toxicity
+from strata.llm.toxicity import Lexicon, fold, learn_lexicon, score_toxicity
 from tests.llm.documents import frame, odd_rows, prose
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -44,6 +44,16 @@ def test_without_labels_or_documents(spark, score):
     assert score(frame(spark, []), none).count() == 0
 
 
+def test_rare_and_short_insults_are_learned(spark):
+    """The insults are made up for the test; one is in under 1% of the toxic texts."""
+    insults = ["frobnak"] * 11 + ["gub"] * 300 + ["gromwit"] * 889
+    texts = [(f"{prose(i, 8)} {insult}", 1.0) for i, insult in enumerate(insults)]
+    texts += [(prose(i, 9), 0.0) for i in range(2_000, 6_800)]
+    lexicon = learn_lexicon(spark.createDataFrame(texts, "text string, label double"))
+    assert all(lexicon.score(f"you {insult} there") > 0.5 for insult in set(insults))
+    assert lexicon.score("you gubernator there") == 0
+
+
 def test_folding_and_exceptions():
     assert fold("Тrаsh, 1d10t​! É") == " trash idiot e "
     lexicon = Lexicon({"trash": 2.0, "idiot": 3.0}, 0.5)
