@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (exact_dedup, html_extraction, line_dedup, mixing, near_dedup, packing, quality_classifier,
-                        quality_rules, sharding, toxicity)
+from strata.llm import (best_fit, exact_dedup, fill_in_middle, html_extraction, line_dedup, mixing, near_dedup, packing,
+                        quality_classifier, quality_rules, sharding, toxicity)
 from strata.llm.corpus import ROW, stored, text_or_empty, words
 from strata.sources.tables import table_path
 
@@ -80,3 +82,18 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     found = near_dedup.near_duplicates(_read(spark, source_dir, "documents"))
     return found.drop(ROW).withColumnRenamed("id", "doc_id")
+
+
+def rearranged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as hashes of the new and the restored text."""
+    made = fill_in_middle.fill_in_middle(_read(spark, source_dir, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return made.select("row.doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def best_fit_sequences(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's pieces in sequences of at most 4,096 tokens, with a checksum of their ids."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = best_fit.token_pieces(_read(spark, source_dir, "documents"), path)
+    return best_fit.pack_best_fit(pieces.select("row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
