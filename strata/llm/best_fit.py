@@ -9,11 +9,14 @@ rank among the pieces of that length.
 from __future__ import annotations
 
 import bisect
+import os
 import re
-from collections.abc import Iterator, Mapping
-from itertools import chain
+import struct
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
+from itertools import chain, groupby
+from operator import itemgetter
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,9 +25,8 @@ from pyspark.sql import types as T
 
 from strata.llm.corpus import ROW, SPACE, stored
 
-_SPAN = 1 << 20  # characters of a text that are tokenized together
-_KNOWN_WORDS = 200_000  # words whose ids a task remembers
-_LONG_WORD = 64  # characters from which a word isn't remembered
+_SPAN = 1 << 20  # characters that are tokenized together
+_KNOWN = 3 << 20  # characters of words whose ids a process remembers
 _BATCH = 2_000  # pieces passed on together
 _TOGETHER = 100_000  # slots that one row of the plan unfolds into
 
@@ -32,6 +34,28 @@ _WORD = re.compile(f"[^{SPACE}]+")
 _GAP = re.compile(f"[{SPACE}]")
 
 
+def _as_bytes(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def spans(texts: Iterable[str]) -> Iterator[list[tuple[int, str]]]:
+    """Groups of (number of the text, part of it) of about ``_SPAN`` characters; long texts are cut at white space."""
+    group, size = [], 0
+    for number, text in enumerate(texts):
+        first = 0
+        while first < max(len(text), 1):
+            gap = _GAP.search(text, first + _SPAN)
+            last = gap.start() if gap else max(len(text), 1)
+            group.append((number, text[first:last]))
+            size += last - first
+            first = last
+            if size >= _SPAN:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
 class WordTokenizer:
     """Token ids of texts, for tokenizers that drop white space.
 
@@ -43,25 +67,28 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
-
-    def ids(self, text: str) -> Iterator[list[int]]:
-        """The ids of ``text``, in consecutive parts."""
-        first = 0
-        while first < len(text):
-            gap = _GAP.search(text, first + _SPAN)
-            last = gap.start() if gap else len(text)
-            words = _WORD.findall(text, first, last)
-            if len(self.known) > _KNOWN_WORDS:
-                self.known = {}
-            new = [w for w in set(words) if w not in self.known]
-            ids = {w: e.ids for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False))}
-            self.known.update((w, i) for w, i in ids.items() if len(w) < _LONG_WORD)
-            out: list[int] = []
-            for word in words:
-                out += self.known[word] if word in self.known else ids[word]
-            yield out
-            first = last
+        self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def ids(self, texts: Iterable[str]) -> Iterator[tuple[int, bytes]]:
+        """The number of each text and its ids, long texts in several parts."""
+        for group in spans(texts):
+            words = [_WORD.findall(text) for _, text in group]
+            if self.size > _KNOWN:
+                self.known, self.size = {}, 0
+            new = list(set(chain.from_iterable(words)).difference(self.known))
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update(zip(new, (_as_bytes(e.ids) for e in found)))
+            self.size += sum(map(len, new))
+            for (number, _), own in zip(group, words):
+                yield number, b"".join(map(self.known.__getitem__, own))
+
+
+@lru_cache(1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per process, so that later tasks know the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has a core of its own
+    return WordTokenizer(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", carry: tuple[str, ...] = ("doc_id",),
@@ -77,23 +104,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", carry: tup
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def pieces(tokens: WordTokenizer, text: str) -> Iterator[tuple[int, int, int, bytes]]:
-        left: list[int] = []
-        piece = 0
-        for part in chain(tokens.ids(text), [[end]]):
+    def cut(parts: Iterator[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
+        left, piece = b"", 0
+        for part in chain(parts, [_as_bytes([end])]):
             left += part
-            while len(left) > capacity:
-                yield piece, piece * capacity, capacity, np.array(left[:capacity], "<u4").tobytes()
-                left, piece = left[capacity:], piece + 1
-        yield piece, piece * capacity, len(left), np.array(left, "<u4").tobytes()
+            full = range(0, len(left) - 1, 4 * capacity)[:-1]
+            for first in full:
+                yield piece, piece * capacity, capacity, left[first:first + 4 * capacity]
+                piece += 1
+            left = left[len(full) * 4 * capacity:]
+        yield piece, piece * capacity, len(left) // 4, left
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokenizer(definition.value)
+        tokens = _tokenizer(definition.value)
         for batch in batches:
             rows, done = [], []
-            for i in range(batch.num_rows):
-                for piece in pieces(tokens, batch["text"][i].as_py()):
-                    rows.append(i)
+            for row, parts in groupby(tokens.ids(t.as_py() for t in batch["text"]), key=itemgetter(0)):
+                for piece in cut(ids for _, ids in parts):
+                    rows.append(row)
                     done.append(piece)
                     if len(done) == _BATCH:
                         yield _as_batch(batch, rows, done)

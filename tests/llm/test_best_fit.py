@@ -29,8 +29,12 @@ def test_ids_equal_those_of_whole_texts(path, monkeypatch):
     with open(path, encoding="utf-8") as file:
         tokens = best_fit.WordTokenizer(file.read())
     whole = Tokenizer.from_file(path)
-    for _, text, _ in texts():
-        assert [i for part in tokens.ids(text or "") for i in part] == whole.encode(text or "", add_special_tokens=False).ids
+    given = [text or "" for _, text, _ in texts()]
+    got = defaultdict(bytes)
+    for number, ids in tokens.ids(given):
+        got[number] += ids
+    assert [np.frombuffer(got[i], "<u4").tolist() for i in range(len(given))] == [
+        whole.encode(text, add_special_tokens=False).ids for text in given]
 
 
 def slot_list(plan) -> list[tuple[int, int, int, int]]:
