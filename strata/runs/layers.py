@@ -120,8 +120,7 @@ def star_steps(warehouse: Warehouse,
         rows = write(schemas.FACT_SALES, gold.fact_sales(
             silver_tables["silver_sales"], read(prod.location), read(cust.location),
             product_rows=prod.rows, customer_rows=cust.rows))
-        for staged in written.values():
-            warehouse.commit(staged)
+        warehouse.commit_together(list(written.values()))
         return rows
 
     return [("dim_customers", customers), ("dim_product", products), ("fact_sales", facts)]

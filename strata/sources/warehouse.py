@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,6 +54,15 @@ class Published:
     seconds: float
 
 
+def refuse_longer_text(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame:
+    """``df``, whose write fails at the first text longer than its column's limit."""
+    def checked(name: str, limit: int):
+        error = F.raise_error(F.lit(f"{table}.{name} longer than {limit}"))
+        return F.when(F.length(name) > limit, error).otherwise(F.col(name))
+
+    return df.withColumns({name: checked(name, limit) for name, limit in limits.items()})
+
+
 class Warehouse:
     """A named warehouse rooted at a shared folder."""
 
@@ -85,24 +95,20 @@ class Warehouse:
             .filter(F.col("col_name") == "Location").select("data_type").first()
         return row[0]
 
+    def declared(self, layer: str, table: str) -> dict[str, str]:
+        """The table's columns with their types as declared, text lengths included."""
+        rows = self.spark.sql(f"DESCRIBE TABLE {self.qualified(layer, table)}").collect()
+        return {r["col_name"]: r["data_type"] for r in rows}
+
     # -- writes ------------------------------------------------------------
 
     def _conform(self, df: DataFrame, layout: Layout | None, enforce_lengths: bool) -> DataFrame:
         """Bind by name to the layout's columns and types; optionally fail
-        the write on text longer than declared, checked row by row inside
-        the same job."""
+        the write on text longer than declared."""
         if layout is None:
             return df
-        cols = []
-        for c in layout.columns:
-            value = F.col(c.name).cast(c.type)
-            if enforce_lengths and c.max_length is not None:
-                value = F.when(
-                    F.length(value) > c.max_length,
-                    F.raise_error(F.lit(f"{layout.name}.{c.name} longer than {c.max_length}"))
-                ).otherwise(value)
-            cols.append(value.alias(c.name))
-        return df.select(*cols)
+        bound = df.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in layout.columns])
+        return refuse_longer_text(bound, layout.name, layout.text_limits) if enforce_lengths else bound
 
     def write_version(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None,
                       enforce_lengths: bool = False) -> Staged:
@@ -129,6 +135,31 @@ class Warehouse:
         return Published(staged.table, staged.location, staged.rows,
                          staged.seconds + time.monotonic() - started)
 
+    def commit_together(self, staged: Sequence[Staged]) -> None:
+        """Point several tables at their written versions, all or none: if one
+        can't switch, those before it go back to what they were."""
+        before = {(s.layer, s.table): self._current(s.layer, s.table) for s in staged}
+        switched = []
+        try:
+            for new in staged:
+                switched.append(new)
+                self._point(new)
+        except Exception:
+            for new in reversed(switched):
+                old = before[new.layer, new.table]
+                if old is not None:
+                    self._point(old)
+                elif self.exists(new.layer, new.table):
+                    self.spark.sql(f"DROP TABLE {self.qualified(new.layer, new.table)}")
+            raise
+
+    def _current(self, layer: str, table: str) -> Staged | None:
+        """What a table points to now; its files stay when it is declared anew."""
+        if not self.exists(layer, table):
+            return None
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in self.declared(layer, table).items())
+        return Staged(layer, table, self.location(layer, table), columns, 0, 0.0)
+
     def publish(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None,
                 enforce_lengths: bool = False) -> Published:
         """Replace the table's rows with ``df`` (full refresh)."""
@@ -136,15 +167,28 @@ class Warehouse:
 
     def append(self, layer: str, table: str, df: DataFrame, layout: Layout | None = None) -> int:
         """Add rows to the table's current version; the files become visible
-        only when the write job commits."""
-        observed = Observation(f"append_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        data = self._conform(df, layout, False).observe(observed, F.count(F.lit(1)).alias("rows"))
+        only when the write job commits.  Text longer than the table declares
+        fails the write."""
+        data = self._conform(df, layout, False)
         if not self.exists(layer, table):
             return self.publish(layer, table, data).rows
+        declared = self.declared(layer, table)
+        limits = {name: int(kind[8:-1]) for name, kind in declared.items() if kind.startswith("varchar(")}
+        observed = Observation(f"append_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        data = refuse_longer_text(data, table, limits).observe(observed, F.count(F.lit(1)).alias("rows"))
         data.write.mode("append").parquet(self.location(layer, table))
         self.spark.sql(f"REFRESH TABLE {self.qualified(layer, table)}")
         return int(observed.get.get("rows", 0) or 0)
 
+    def publish_view(self, layer: str, view: str, query: str) -> None:
+        """Create or replace a view that later sessions see too.
+
+        It reads the tables named in ``query`` whenever it is read, so it
+        shows what has been published since.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, view)} AS {query}")
+
     def _point(self, staged: Staged) -> None:
         name = self.qualified(staged.layer, staged.table)
         location = _sql_path(staged.location)
@@ -157,6 +201,17 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
                 self.spark.sql(f"REFRESH TABLE {name}")
                 return
-            # Columns changed, so the table is declared anew; the files of an external table stay.
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({staged.columns}) USING parquet LOCATION '{location}'")
+            # Columns changed, so the table is declared anew.  The old one stays aside until that worked.
+            aside = self.qualified(staged.layer, f"{staged.table}_{uuid.uuid4().hex[:8]}")
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+            try:
+                self._create(name, staged)
+            except Exception:
+                self.spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+                raise
+            self.spark.sql(f"DROP TABLE {aside}")
+            return
+        self._create(name, staged)
+
+    def _create(self, name: str, staged: Staged) -> None:
+        self.spark.sql(f"CREATE TABLE {name} ({staged.columns}) USING parquet LOCATION '{_sql_path(staged.location)}'")

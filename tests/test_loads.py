@@ -118,6 +118,52 @@ def test_a_failed_publish_keeps_the_old_star(spark, small_dir, monkeypatch):
         "dim_customers": "success", "dim_product": "success", "fact_sales": "failed", None: "failed"}
 
 
+def test_tables_that_cannot_all_switch_stay_as_they_were(spark, monkeypatch):
+    wh = Warehouse.create(spark, "test_switch")
+
+    def write(table, value):
+        return wh.write_version("gold", table, spark.createDataFrame([(value,)], "v int"))
+
+    for name in ("a", "b"):
+        wh.commit(write(name, 1))
+    point = wh._point
+
+    def fail_at_b(staged):
+        if staged.table == "b" and staged.location == second.location:
+            raise RuntimeError("catalog lost")
+        point(staged)
+
+    first, second, third = write("c", 2), write("b", 2), write("a", 2)
+    monkeypatch.setattr(wh, "_point", fail_at_b)
+    with pytest.raises(RuntimeError):
+        wh.commit_together([third, first, second])
+    assert [wh.read("gold", name).first()["v"] for name in ("a", "b")] == [1, 1]
+    assert not wh.exists("gold", "c")
+
+
+def test_a_failed_declaration_keeps_the_old_table(spark, monkeypatch):
+    wh = Warehouse.create(spark, "test_declare")
+    wh.publish("gold", "a", spark.createDataFrame([(1,)], "v int"))
+
+    def fail(*_):
+        raise RuntimeError("catalog lost")
+
+    monkeypatch.setattr(wh, "_create", fail)
+    with pytest.raises(RuntimeError):
+        wh.publish("gold", "a", spark.createDataFrame([("x",)], "w string"))
+    assert wh.read("gold", "a").first()["v"] == 1
+
+
+def test_appends_refuse_text_longer_than_declared(spark):
+    wh = Warehouse.create(spark, "test_append")
+    places = spark.createDataFrame([("CS-1", "DE")], "cid string, cntry string")
+    wh.publish("bronze", "erp_loc_a101", places, schemas.ERP_LOC_A101, enforce_lengths=True)
+    with pytest.raises(Exception, match="longer than 50"):
+        wh.append("bronze", "erp_loc_a101", places.withColumn("cid", F.repeat("cid", 20)), schemas.ERP_LOC_A101)
+    assert wh.append("bronze", "erp_loc_a101", places, schemas.ERP_LOC_A101) == 1
+    assert wh.read("bronze", "erp_loc_a101").count() == 2
+
+
 def test_bad_rows_count_per_file(spark, tmp_path):
     # made-up extract in two files, each with six malformed rows
     folder = tmp_path / "erp_loc_a101.csv"
