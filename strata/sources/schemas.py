@@ -112,6 +112,13 @@ SILVER_SALES = Layout("silver_sales", (
     _col("sls_order_dt", DATE), _col("sls_ship_dt", DATE), _col("sls_due_dt", DATE),
     _col("sls_sales", INT), _col("sls_quantity", INT), _col("sls_price", INT), _AUDIT))
 
+# Sales lines that keep their number and the load they came with, so that corrections find them.
+SALES_LINES = Layout("silver_sales_lines", (
+    _text("sls_ord_num"), _col("sls_line_num", LONG), _col("load_date", DATE), *SILVER_SALES.columns[1:]))
+
+CUSTOMER_KEYS = Layout("customer_keys", (
+    _col("customer_id", LONG), _col("customer_key", LONG), _col("first_load_date", DATE)))
+
 SILVER_DEMOGRAPHICS = Layout("silver_demographics", (
     _text("cid"), _col("bdate", DATE), _text("gen"), _AUDIT))
 
