@@ -20,8 +20,10 @@ from pyspark.sql import types as T
 from strata.functions.dates import as_timestamp_ntz
 from strata.operators.quality import summarize
 from strata.plans import checks
+from strata.plans.gold_views import publish_star_views
 from strata.plans import silver as silver_plans
 from strata.plans.silver import DEFAULT_AS_OF
+from strata.runs.incremental import refresh_silver_customers
 from strata.runs.layers import star_steps
 from strata.sources import schemas
 from strata.sources.extracts import parse_text
@@ -81,7 +83,7 @@ class LoadAudit:
         return log.filter(F.col("run_id") == self.run_id).drop("run_id")
 
 
-def _run_layer(audit: LoadAudit, layer: str, steps) -> dict[str, int]:
+def run_layer(audit: LoadAudit, layer: str, steps) -> dict[str, int]:
     """Run ``(table, callable -> rows)`` steps in order, auditing each, and
     stop at the first failure after recording it."""
     layer_start = dt.datetime.now()
@@ -163,7 +165,7 @@ def load_bronze(warehouse: Warehouse, extract_dir: str, audit: LoadAudit | None
               (lambda layout=layout: load_bronze_table(
                   warehouse, extract_path(extract_dir, layout.name), layout, max_bad_rows)))
              for layout in schemas.BRONZE_LOAD_ORDER]
-    return _run_layer(audit, "bronze", steps)
+    return run_layer(audit, "bronze", steps)
 
 
 def load_silver(warehouse: Warehouse, bronze: dict[str, DataFrame] | None = None,
@@ -181,7 +183,7 @@ def load_silver(warehouse: Warehouse, bronze: dict[str, DataFrame] | None = None
         steps.append((layout.name, (lambda layout=layout, b=bronze_name, build=build:
                                     warehouse.publish("silver", layout.name,
                                                       build(source(b), as_of), layout).rows)))
-    return _run_layer(audit, "silver", steps)
+    return run_layer(audit, "silver", steps)
 
 
 def publish_gold(warehouse: Warehouse, audit: LoadAudit | None = None) -> dict[str, int]:
@@ -189,7 +191,7 @@ def publish_gold(warehouse: Warehouse, audit: LoadAudit | None = None) -> dict[s
     one unit: after a failure all three tables are the old ones."""
     silver_tables = {layout.name: warehouse.read("silver", layout.name)
                      for layout in schemas.SILVER_LOAD_ORDER}
-    return _run_layer(audit or LoadAudit(warehouse), "gold", star_steps(warehouse, silver_tables))
+    return run_layer(audit or LoadAudit(warehouse), "gold", star_steps(warehouse, silver_tables))
 
 
 def run_checks(warehouse: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF) -> int:
@@ -246,3 +248,22 @@ def publish_gold_from_tables(spark: SparkSession, source_dir: str,
               for layout in schemas.BRONZE_LOAD_ORDER}
     load_silver(wh, bronze, as_of)
     return _counts_frame(spark, publish_gold(wh), "rows")
+
+
+def publish_gold_views(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                       warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the star schema as views, then add a customer batch to silver.
+
+    One row per view with its rows before and after, each counted by a new session.
+    """
+    wh = warehouse or Warehouse.create(spark, "gold_views")
+    load_silver(wh, {layout.name: read_source(spark, source_dir, layout.name) for layout in schemas.BRONZE_LOAD_ORDER}, as_of)
+    views = publish_star_views(wh)
+
+    def count() -> list[int]:
+        later = spark.newSession()
+        return [later.table(wh.qualified("gold", view)).count() for view in views]
+
+    before = count()
+    refresh_silver_customers(wh, read_source(spark, source_dir, "crm_cust_batch"), as_of)
+    return spark.createDataFrame(list(zip(views, before, count())), "view_name string, rows_before bigint, rows_after bigint")

@@ -3,7 +3,8 @@
 Each ``sql/<name>.sql`` file states in plain SQL what the job ``name``
 returns, over views named after the source tables.  A file may build on
 others by naming them in a first line ``-- uses: a, b``; ``statement``
-turns those into common table expressions.  The tests run these statements
+turns those into common table expressions.  ``{name}`` stands for the whole
+statement of another job, over the tables in its place.  The tests run these statements
 in DuckDB and compare them with the Spark results.
 """
 
@@ -55,7 +56,8 @@ def statement(name: str) -> str:
 def _body(name: str) -> str:
     """The statement without comment lines or a trailing semicolon."""
     lines = [ln for ln in _text(name).splitlines() if not ln.lstrip().startswith("--")]
-    return "\n".join(lines).strip().rstrip(";")
+    body = "\n".join(lines).strip().rstrip(";")
+    return re.sub(r"\{([a-z]\w+)\}", lambda m: statement(m[1]), body)
 
 
 def all_statements() -> dict[str, str]:
