@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from strata.llm.html_extraction import extract_main_text, main_text
@@ -21,6 +23,14 @@ PAGES = {
     "<article><div class='content-with-sidebar no-comments'>Wrapped inside</div></article>": "Wrapped inside",
     "<div id='sidebar-right'><p>No article element here</p><footer>us</footer></div>": "No article element here",
     "<main>text</main><div class='comment-list'><article>so true, so very true</article></div>": "text",
+    "<div class='header'>My Site Name</div><article>The text itself</article><div class='copyright'>All rights</div>": "The text itself",
+    "<article>One<div class='share-price'>The share price rose by a third today</div><div class=share><a>Mail</a> <a>Post</a></div>two</article>":
+        "One The share price rose by a third today two",
+    "<article><section id='search'><h2>Search</h2><p>They went on to search for the lost ship</p></section></article>":
+        "Search They went on to search for the lost ship",
+    "<div><p>This paragraph stands before a list</p><ul>" + "<li>item of three</li>" * 7 + "</ul><p>and after</p></div>":
+        "This paragraph stands before a list " + "item of three " * 7 + "and after",
+    "<article>a <a title=it's>link</a> and 'more'</article>": "a link and 'more'",
     "no markup at all": "no markup at all", "": "", "<p></p>": "", "&am": "&am",
 }
 
@@ -30,6 +40,13 @@ def test_main_text(html):
     assert main_text(html, WEIGHTS) == PAGES[html]
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a =\"", "<div>", "<div></b>", "<p><div class='share'>", "<!", "<script ", "</script", "&", "<b><i>"])
+def test_broken_pages_are_read_in_linear_time(part):
+    started = time.process_time()
+    main_text("<p>" + part * (1_000_000 // len(part)) + "\"", WEIGHTS)
+    assert time.process_time() - started < 10  # a page of 1 MB; twice through it on a slow machine
+
+
 def test_all_pages_come_back(spark):
     pages = [(i, "u", html, "x") for i, html in enumerate(PAGES)] + [(50, None, None, None), (50, None, None, None),
                                                                    (51, "u", f"<article>{'long ' * 100_000}</article>", None)]
