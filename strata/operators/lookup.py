@@ -1,8 +1,9 @@
 """Left lookups of attributes and surrogate keys.
 
 A lookup side is broadcast only after its size has been measured against a
-limit.  Beyond it both sides are exchanged by key, and adaptive execution
-splits the rows of a frequent key, or of those without one, among tasks.
+limit.  Beyond it both sides are exchanged by key.  Adaptive execution splits
+the left rows of a frequent key, or of those without one, among tasks; a key
+that is frequent in the lookup side is dealt into parts, and its left rows go to each.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 # Largest lookup side, in estimated bytes, that is sent whole to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Rows of one key in a large lookup side that go to one task together.
+KEY_ROWS = 100_000
+
 
 # Bytes per value that Spark's size estimates assume for each type.
 _TYPE_WIDTH = {"string": 20, "bigint": 8, "int": 4, "date": 4, "timestamp": 8,
@@ -43,6 +47,28 @@ def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key:
     column is not part of the result.  ``left`` is read once, whatever the
     size of ``right``.
     """
-    small = fits_broadcast(right, right_rows, limit_bytes)
-    joined = left.join(F.broadcast(right) if small else right, left_key == right[right_key], "left")
-    return joined.drop(right[right_key])
+    rows = right.count() if right_rows is None else right_rows
+    if fits_broadcast(right, rows, limit_bytes):
+        return left.join(F.broadcast(right), left_key == right[right_key], "left").drop(right[right_key])
+    # At most a thousand keys can hold a thousandth of the rows each.
+    frequent = (right.filter(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("_frequent"))
+                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > max(KEY_ROWS, rows // 1_000))
+                .select("_frequent", F.ceil(F.col("_n") / KEY_ROWS).alias("_parts")))
+    if frequent.isEmpty():
+        return left.join(right, left_key == right[right_key], "left").drop(right[right_key])
+    return _join_in_parts(left, right, left_key, right_key, frequent)
+
+
+def _join_in_parts(left: DataFrame, right: DataFrame, left_key: Column, right_key: str, frequent: DataFrame) -> DataFrame:
+    """A left join in which the rows of ``frequent`` keys are dealt into ``_parts``."""
+    parts = F.coalesce("_parts", F.lit(1).cast("long"))
+    dealt = (right.join(F.broadcast(frequent), F.col(right_key) == F.col("_frequent"), "left")
+             .select(*[F.col(c).alias(f"_right_{c}") for c in right.columns],
+                     F.pmod(F.xxhash64(*right.columns), parts).alias("_part")))
+    asked = (left.withColumn("_left_key", left_key)
+             .join(F.broadcast(frequent), F.col("_left_key") == F.col("_frequent"), "left")
+             .withColumn("_asked", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))))
+    joined = asked.join(dealt, (F.col("_left_key") == F.col(f"_right_{right_key}")) & (F.col("_asked") == F.col("_part")), "left")
+    # A frequent key has matches in some part; where a part has none, nothing is missing.
+    whole = joined.filter(F.col("_parts").isNull() | F.col("_part").isNotNull())
+    return whole.select(*left.columns, *[F.col(f"_right_{c}").alias(c) for c in right.columns if c != right_key])

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
+_made: list[str] = []  # run folders of this process
 
 
 def _local_folder(spark: SparkSession, prefix: str) -> str:
@@ -50,7 +51,17 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A folder no earlier run has used, under the shared root."""
-    return f"{shared_root(spark)}/strata/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/strata/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.append(folder)
+    return folder
+
+
+def remove_made(spark: SparkSession, folder: str) -> bool:
+    """Remove ``folder`` with all it holds, if this process made it; says whether it did."""
+    if not any(folder == made or folder.startswith(f"{made}/") for made in _made):
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
