@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.workspace import ensure_checkpoint_dir, new_run_folder
+from strata.sources.workspace import ensure_checkpoint_dir, new_run_folder, remove_made
 
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"\x20\x09-\x0D"
@@ -13,6 +15,8 @@ SPACE_CHARS = " \t\n\x0b\x0c\r"
 
 ROW = "_row"
 
+_folders: list[str] = []
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
@@ -21,10 +25,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     executors are lost.
     """
     path = new_run_folder(df.sparkSession, purpose)
+    _folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_folders() -> list[str]:
+    """The folders that this process stored tables in and hasn't removed."""
+    return list(_folders)
+
+
+def remove_stored(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Remove stored tables that no result needs any more; folders of other processes stay."""
+    for folder in folders:
+        if folder in _folders:
+            remove_made(spark, folder)
+            _folders.remove(folder)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` in the shared checkpoint folder, for whole texts that only the
     running job needs: Spark can remove them once nothing refers to them

@@ -114,27 +114,29 @@ def pivotal_copies(docs: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id: str, source: str, size: str, weights: tuple[int, ...] = (5, 2, 1),
-                share: float = 1.5, most: float = 2.0) -> DataFrame:
+                share: float = 1.5, most: float = 2.0, draw: str | None = None) -> DataFrame:
     """How many times the mix takes each document.
 
     ``docs`` should be a stored table with unique ids; ``size`` counts its
     words.  Returns ``id``, ``size``, ``source_size``, ``target`` and
     ``copies`` for every row.  Each source's taken words come within one
     document of its target; documents without words are never taken.  The
-    draws depend on ids and sizes only, so a rerun gives the same mix.
+    draws depend on ids and sizes only, so a rerun gives the same mix; with
+    numbered rows, give the name of a long column to ``draw`` by instead.
     """
     sizes = docs.select(F.col(id).alias("id"), F.col(source).alias("source"),
-                        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"))
+                        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
+                        (F.col(draw) if draw else F.xxhash64(id, F.coalesce(F.col(size), F.lit(0)).cast("long"))).alias("key"))
     targets = stored(source_targets(sizes, weights, share, most), "targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = (sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-             .select("d.source", "id", "size", "source_size", "target", rate.alias("rate"))
+             .select("d.source", "id", "key", "size", "source_size", "target", rate.alias("rate"))
              .withColumn("whole", F.floor("rate"))
              .withColumn("x", F.col("rate") - F.col("whole")))
     row = F.struct("id", "size", "source_size", "target", "whole").alias("row")
     settled = (F.col("size") == 0) | (F.col("x") == 0)
     fractional = (rated.filter(~settled)
-                  .select("source", F.xxhash64("id", "size").alias("key"), F.col("size").cast("double").alias("size"),
+                  .select("source", "key", F.col("size").cast("double").alias("size"),
                           "x", row))
     certain = rated.filter(settled).select(row, F.lit(0.0).alias("x"))
     copies = F.when(F.col("row.size") == 0, 0).otherwise(F.col("row.whole") + F.col("x"))
