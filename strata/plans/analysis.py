@@ -1,16 +1,18 @@
-"""Reports over silver sales: margin by product version, customer scores."""
+"""Reports over silver sales: margins, customer scores, companion products, restatements."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import fold
 from strata.operators.ranks import score_columns
 from strata.sources.workspace import written
 
+BASKET_BLOCK = 500  # products of one order that a task pairs with the others at a time
+
 
 def product_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, cost and margin per product number and order year.
@@ -74,3 +76,63 @@ def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     cohorts = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))  # one row per month
     return active.join(cohorts, "cohort_month").select(
         "cohort_month", "months_later", "cohort_customers", "active_customers", "sales_amount")
+
+
+def companion_products(sales: DataFrame, first: int = 5) -> DataFrame:
+    """The products most often ordered together with each product.
+
+    Pairs are counted once per order and direction-free, before they are
+    ranked for both sides.  The products of a very large order are paired in
+    blocks by several tasks.
+    """
+    items = written(sales.select(fold("sls_ord_num").alias("order"), fold("sls_prd_key").alias("product"))
+                    .dropna().distinct(), "order_products")
+    orders = items.agg(F.count_distinct("order")).first()[0]
+    held = items.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order")) / BASKET_BLOCK)
+    sized = items.withColumn("blocks", blocks)
+    left = sized.select("order", F.col("product").alias("a"), F.pmod(F.xxhash64("product"), "blocks").alias("block"))
+    right = sized.select("order", F.col("product").alias("b"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    pairs = (left.join(right, ["order", "block"]).filter("a < b").groupBy("a", "b")
+             .agg(F.count(F.lit(1)).alias("orders_together")))
+
+    sides = F.explode(F.array(F.struct(F.col("a").alias("product_number"), F.col("b").alias("companion_number")),
+                              F.struct(F.col("b").alias("product_number"), F.col("a").alias("companion_number"))))
+    by_product = Window.partitionBy("product_number").orderBy(F.desc("orders_together"), "companion_number")
+    ranked = (pairs.select(sides.alias("side"), "orders_together").select("side.*", "orders_together")
+              .withColumn("companion_rank", F.row_number().over(by_product)).filter(F.col("companion_rank") <= first))
+    of_product = held.select(F.col("product").alias("product_number"), F.col("orders").alias("n"))
+    of_companion = held.select(F.col("product").alias("companion_number"), F.col("orders").alias("m"))
+    expected = F.col("n").cast("double") * F.col("m")
+    return ranked.join(of_product, "product_number").join(of_companion, "companion_number").select(
+        "product_number", "companion_rank", "companion_number", "orders_together",
+        (F.col("orders_together").cast("double") * F.lit(orders) / expected).alias("lift"))
+
+
+def sales_restatements(lines: DataFrame) -> DataFrame:
+    """What each load added to and corrected in the sales of each order month.
+
+    ``lines`` are cleansed sales lines of all loads, with ``load_date`` and
+    ``sls_line_num``.  A line sent again moves its amount from the month it was
+    in to its present one.
+    """
+    key = ["sls_ord_num", "sls_line_num"]
+    sent = (lines.select(*key, "load_date", F.trunc("sls_order_dt", "month").alias("order_month"),
+                         F.coalesce(F.col("sls_sales").cast("long"), F.lit(0)).alias("amount"))
+            .repartition(*key).dropDuplicates([*key, "load_date"]))
+    before = F.lag(F.struct("order_month", "amount")).over(Window.partitionBy(*key).orderBy("load_date"))
+    none = F.lit(0).cast("long")
+
+    def entry(month, new_lines, new_amount, resent_lines, corrected_amount):
+        return F.struct(month.alias("order_month"), new_lines.alias("new_lines"), new_amount.alias("new_amount"),
+                        resent_lines.alias("resent_lines"), corrected_amount.alias("corrected_amount"))
+
+    one, month, amount = F.lit(1).cast("long"), F.col("order_month"), F.col("amount")
+    entries = F.when(F.col("before").isNull(), F.array(entry(month, one, amount, none, none))).otherwise(F.array(
+        entry(month, none, none, one, amount),
+        entry(F.col("before.order_month"), none, none, none, -F.col("before.amount"))))
+    return (sent.withColumn("before", before).select("load_date", F.inline(entries))
+            .groupBy("load_date", "order_month")
+            .agg(*[F.sum(c).alias(c) for c in ("new_lines", "new_amount", "resent_lines", "corrected_amount")]))

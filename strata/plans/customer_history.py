@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import fold, map_country, map_crm_gender, map_marital_status, remove_all
+from strata.operators.lookup import left_lookup
 
 ATTRIBUTES = ("marital_status", "gender", "country")
 
@@ -46,12 +47,16 @@ def customer_history(records: DataFrame, places: DataFrame) -> DataFrame:
     """One row per customer and period of unchanged attributes.
 
     A customer has the attributes of its latest record, and the latest
-    country known for that record's key.  A group holds at most as many rows
-    as there are loads.
+    country known for that record's key.  Records and countries meet only
+    where their times overlap.  A group holds at most as many rows as there
+    are loads.
     """
     by_load = Window.partitionBy("customer_id").orderBy("load_date")
     held = records.withColumn("next_load", F.lead("load_date").over(by_load)).withColumn("match", fold("cst_key"))
-    in_time = F.col("next_load").isNull() | (F.col("located") < F.col("next_load"))
+    by_place = Window.partitionBy("place").orderBy("located")
+    places = places.withColumn("next_located", F.lead("located").over(by_place))
+    in_time = ((F.col("next_load").isNull() | (F.col("located") < F.col("next_load")))
+               & (F.col("next_located").isNull() | (F.col("next_located") > F.col("load_date"))))
     located = held.join(places, (F.col("match") == F.col("place")) & in_time, "left")
     # A record counts from its own load on, without a country until one is known.
     unknown = F.struct(F.col("load_date").alias("start_date"), F.lit(None).cast("date").alias("located"),
@@ -67,3 +72,20 @@ def customer_history(records: DataFrame, places: DataFrame) -> DataFrame:
     changes = states.withColumn("same", values.eqNullSafe(F.lag(values).over(by_start))).filter(~F.col("same"))
     return changes.select("customer_id", *ATTRIBUTES, "start_date",
                           F.date_sub(F.lead("start_date").over(by_start), 1).alias("end_date"))
+
+
+def as_ordered(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Sales lines with the attributes that their customer had on the order date.
+
+    Orders before a customer's first period take that one.  Without a date or
+    a history the attributes are NULL.  A line meets its customer's periods as
+    one array, so lines don't multiply, however often a customer changed.
+    """
+    timelines = periods.groupBy(F.col("customer_id").alias("_customer")).agg(
+        F.sort_array(F.collect_list(F.struct("start_date", *ATTRIBUTES))).alias("_periods"))  # at most one per load
+    begun = F.filter("_periods", lambda p: p["start_date"] <= F.col("order_date"))
+    valid = F.when(F.col("order_date").isNotNull(),
+                   F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at("_periods", F.lit(1))))
+    return (left_lookup(lines, timelines, F.col("customer_id"), "_customer").withColumn("_valid", valid)
+            .select(*lines.columns, F.col("_valid.start_date").alias("version_start"),
+                    *[F.col(f"_valid.{a}").alias(a) for a in ATTRIBUTES]))

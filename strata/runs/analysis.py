@@ -27,3 +27,14 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers of each first-order month come back, and what they spend."""
     return analysis.customer_retention(silver.silver_sales(read_source(spark, source_dir, "crm_sales_details")),
                                        read_source(spark, source_dir, "crm_cust_info"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products most often ordered with each product, for recommendations and bundles."""
+    return analysis.companion_products(read_source(spark, source_dir, "crm_sales_details"))
+
+
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each load changed the sales of each order month, by new lines and by corrections."""
+    loads = read_source(spark, source_dir, "crm_sales_loads")
+    return analysis.sales_restatements(loads.select("load_date", "sls_line_num", *silver.cleanse_sales(loads)))

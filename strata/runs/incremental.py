@@ -20,7 +20,6 @@ from strata.operators.incremental import (
     upsert_actions,
 )
 from strata.plans.silver import DEFAULT_AS_OF, cleanse_customers, customer_ties
-from strata.plans import customer_history as history
 from strata.plans import silver
 from strata.functions.dates import as_timestamp_ntz
 from strata.sources import schemas
@@ -138,27 +137,3 @@ def upsert_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many contact rows the upsert updates, inserts and keeps."""
     return upsert_actions(read_source(spark, source_dir, "cust_contacts"),
                           read_source(spark, source_dir, "cust_contact_updates"), CONTACT_KEY)
-
-
-def keep_customer_history(warehouse: Warehouse, customer_loads: DataFrame, location_loads: DataFrame) -> int:
-    """Add loads to the stored customer history; returns its rows.
-
-    What each load said is kept too, so loads may come late or twice: the
-    result depends only on which loads have arrived.
-    """
-    parts = (("customer_load_records", history.customer_records(customer_loads), history.newest_records),
-             ("customer_load_places", history.customer_places(location_loads), history.highest_countries))
-    for table, new, combine in parts:
-        if warehouse.exists("silver", table):
-            new = combine(warehouse.read("silver", table).unionByName(new))
-        warehouse.publish("silver", table, new)
-    periods = history.customer_history(*[warehouse.read("silver", table) for table, _, _ in parts])
-    return warehouse.publish("silver", "customer_history", periods).rows
-
-
-def customer_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Periods of unchanged marital status, gender and country per customer."""
-    wh = warehouse or Warehouse.create(spark, "customer_history")
-    keep_customer_history(wh, read_source(spark, source_dir, "crm_cust_loads"),
-                          read_source(spark, source_dir, "erp_loc_loads"))
-    return wh.read("silver", "customer_history")

@@ -119,6 +119,17 @@ SALES_LINES = Layout("silver_sales_lines", (
 CUSTOMER_KEYS = Layout("customer_keys", (
     _col("customer_id", LONG), _col("customer_key", LONG), _col("first_load_date", DATE)))
 
+# What customer and location loads said, and the periods that follow from it.
+CUSTOMER_RECORDS = Layout("customer_load_records", (
+    _col("customer_id", LONG), _col("load_date", DATE), _col("cst_create_date", DATE), _text("cst_key"),
+    _text("marital_status"), _text("gender")))
+
+CUSTOMER_PLACES = Layout("customer_load_places", (_text("place"), _col("located", DATE), _text("country")))
+
+CUSTOMER_PERIODS = Layout("customer_history", (
+    _col("customer_id", LONG), _text("marital_status"), _text("gender"), _text("country"),
+    _col("start_date", DATE), _col("end_date", DATE)))
+
 SILVER_DEMOGRAPHICS = Layout("silver_demographics", (
     _text("cid"), _col("bdate", DATE), _text("gen"), _AUDIT))
 
@@ -145,4 +156,10 @@ FACT_SALES = Layout("fact_sales", (
     _col("order_date", DATE), _col("ship_date", DATE), _col("due_date", DATE),
     _col("sales_amount", INT), _col("quantity", INT), _col("price", INT)))
 
+# Sales lines with their customer as of the order date.  The load date tells which version of a line is newer.
+HISTORICAL_SALES = Layout("historical_fact_sales", (
+    _text("order_number"), _col("line_number", LONG), _text("product_number"), _col("customer_id", LONG),
+    _col("order_date", DATE), _col("sales_amount", INT), _col("quantity", INT), _col("price", INT),
+    _col("version_start", DATE), _text("marital_status"), _text("gender"), _text("country"), _col("load_date", DATE)))
+
 GOLD_PUBLISH_ORDER = (DIM_CUSTOMERS, DIM_PRODUCT, FACT_SALES)

@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from strata.runs import incremental, ingest, layers, loads
+from strata.runs import ingest, layers, loads
+from strata.runs.sales_history import SalesHistory
 from strata.sources import schemas
 from strata.sources.extracts import CUSTOMER_EXTRACT, number_lines
 from strata.sources.warehouse import Warehouse
@@ -226,11 +227,11 @@ def test_customer_history_depends_only_on_the_loads_that_arrived(spark):
     expected = [(1, "Single", "Female", None, d(2025, 1, 1), d(2025, 2, 28)),
                 (1, "Single", "Female", "Germany", d(2025, 3, 1), d(2025, 3, 31)),
                 (1, "Married", "Female", "Germany", d(2025, 4, 1), None)]
-    wh = Warehouse.create(spark, "test_history")
+    kept = SalesHistory(Warehouse.create(spark, "test_history"))
     late, early = F.col("load_date") > d(2025, 3, 1), F.col("load_date") < d(2025, 3, 1)
     for part in (late, early, early):  # the last load first, then the first ones twice
-        incremental.keep_customer_history(wh, customers.filter(part), places)
-    got = [tuple(r) for r in wh.read("silver", "customer_history").orderBy("start_date").collect()]
+        kept.apply(customers.filter(part), places)
+    got = [tuple(r) for r in kept.periods.read().orderBy("start_date").collect()]
     assert got == expected
 
 
