@@ -11,8 +11,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from math import isqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PROBE_BITS = 10  # each round splits an interval at up to 1023 candidate keys
@@ -90,6 +91,20 @@ def _count(rows, keys, size, part, shift, finer, intervals):
         yield intervals[n], [(r["bin"], r["bytes"], r["rows"]) for r in bins]
 
 
+def _splitters_below(splitters: list[Splitter], key: Column) -> Column:
+    """How many splitters lie below ``key``: whole blocks of them first, then those of one block.
+
+    A row is compared with about twice the square root of their number.
+    """
+    bounds = [F.struct(*[F.lit(k).cast("long") for k in s.key]) for s in splitters]
+    width = isqrt(len(bounds))
+    blocks = [bounds[i:i + width] for i in range(0, len(bounds), width)]
+    passed = F.array_size(F.filter(F.array(*[block[-1] for block in blocks]), lambda b: b < key))
+    block = F.get(F.array(*[F.array(*block) for block in blocks]), passed)  # NULL above all splitters
+    within = F.array_size(F.filter(block, lambda b: b < key))
+    return F.coalesce(passed * width + within, F.lit(len(bounds)))
+
+
 def histogram_sort(rows: DataFrame, keys: list[str], size: str, shards: int, tolerance: float = 0.01) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (position in
     the shard's key order, from 0 without gaps).
@@ -110,8 +125,7 @@ def histogram_sort(rows: DataFrame, keys: list[str], size: str, shards: int, tol
     splitters = find_splitters(keyed, list(parts), size, shards * ranges, tolerance * total / shards)
     below = [0, *(s.rows_below for s in splitters)]
     offsets = [below[i] - below[i - i % ranges] for i in range(len(below))]
-    bounds = F.array(*[F.struct(*[F.lit(k).cast("long") for k in s.key]) for s in splitters])
-    at = F.size(F.filter(bounds, lambda b: b < F.struct(*parts))) if splitters else F.lit(0)
+    at = _splitters_below(splitters, F.struct(*parts)) if splitters else F.lit(0)
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*parts)) - 1
     return (keyed.withColumn("_range", at)
             .withColumn("slot", F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), "_range") + position)

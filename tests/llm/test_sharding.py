@@ -3,8 +3,9 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm.sharding import histogram_sort
+from strata.llm.sharding import Splitter, _splitters_below, histogram_sort
 
 SCHEMA = "hash long, id long, size long, shard string"
 
@@ -39,3 +40,11 @@ def test_a_boundary_that_tolerance_allows_does_not_split_a_group(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None, 5, None)], [(1, 1, 3, None)] * 9, [(2**63 - 1, -2**63, 1, None), (-2**63, 0, 1, None)]])
 def test_empty_tables_missing_and_repeated_keys(spark, rows):
     _shards(spark, rows, 3)
+
+
+def test_ranges_are_found_block_by_block(spark):
+    rows = spark.range(-3, 40).select(F.col("id").alias("a"), (F.col("id") % 3).alias("b"))
+    for count in (1, 2, 3, 7, 9, 11):
+        splitters = [Splitter((3 * i, 1), 0) for i in range(count)]
+        found = rows.select("a", "b", _splitters_below(splitters, F.struct("a", "b"))).collect()
+        assert all(n == sum(s.key < (a, b) for s in splitters) for a, b, n in found)
