@@ -19,18 +19,19 @@ from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.corpus import ROW, SPACE, stored
+from strata.llm.latin_words import LatinWords
 
-_SPAN = 1 << 20  # characters that are tokenized together
-_KNOWN = 3 << 20  # characters of words whose ids a process remembers
+_SPAN = 8 << 20  # characters that are tokenized together
+_KNOWN = 8 << 20  # characters of words whose ids a process remembers
 _BATCH = 2_000  # pieces passed on together
 _TOGETHER = 100_000  # slots that one row of the plan unfolds into
 
-_WORD = re.compile(f"[^{SPACE}]+")
 _GAP = re.compile(f"[{SPACE}]")
 
 
@@ -67,21 +68,30 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.latin = LatinWords.of(definition)
         self.known: dict[str, bytes] = {}
         self.size = 0
 
     def ids(self, texts: Iterable[str]) -> Iterator[tuple[int, bytes]]:
         """The number of each text and its ids, long texts in several parts."""
         for group in spans(texts):
-            words = [_WORD.findall(text) for _, text in group]
-            if self.size > _KNOWN:
-                self.known, self.size = {}, 0
-            new = list(set(chain.from_iterable(words)).difference(self.known))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (_as_bytes(e.ids) for e in found)))
-            self.size += sum(map(len, new))
-            for (number, _), own in zip(group, words):
-                yield number, b"".join(map(self.known.__getitem__, own))
+            words = pc.ascii_split_whitespace(pa.array([text for _, text in group], pa.string()))
+            distinct = words.flatten().dictionary_encode()
+            ids = pa.array(self._ids_of(distinct.dictionary.to_pylist()), pa.binary()).take(distinct.indices)
+            joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+            yield from zip((number for number, _ in group), joined.to_pylist())
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        if self.size > _KNOWN:
+            self.known, self.size = {}, 0
+        new = [word for word in words if word not in self.known]
+        latin = list(filter(self.latin.covered.fullmatch, new)) if self.latin else []
+        self.known.update(zip(latin, self.latin.ids(latin) if latin else []))
+        others = [word for word in new if word not in self.known]
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update(zip(others, (_as_bytes(e.ids) for e in found)))
+        self.size += sum(map(len, new))
+        return [self.known[word] for word in words]
 
 
 @lru_cache(1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import best_fit, queries
+from strata.llm.latin_words import LatinWords
 from tests.llm.documents import frame, odd_rows, prose
 
 
@@ -103,3 +104,23 @@ def test_sequences_hold_the_ids_in_order(spark, path):
 
 def test_empty_table(spark, path):
     assert best_fit.pack_best_fit(best_fit.token_pieces(frame(spark, []), path)).count() == 0
+
+
+def test_latin_words_equal_the_tokenizer(path):
+    with open(path, encoding="utf-8") as file:
+        latin = LatinWords.of(file.read())
+    whole, draw = Tokenizer.from_file(path), random.Random(5)
+    letters = [chr(c) for c in (*range(0x21, 0x7F), *range(0xA1, 0x100))]
+    words = letters + [a + b for a in letters for b in letters] + [t.removesuffix("</w>") for t in whole.get_vocab()]
+    words += ["".join(draw.choices(words, k=3)) for _ in range(20_000)] + ["IT'S", "we'LL,'s"]
+    words = [word for word in words if latin.covers(word)]
+    wanted = whole.encode_batch_fast(words, add_special_tokens=False)
+    assert latin.ids(words) == [np.array(e.ids, "<u4").tobytes() for e in wanted]
+    assert not any(map(latin.covers, ["語", "a\x00b", "a b", "a\xa0b", "x<|endoftext|>", ""]))
+    assert LatinWords.of(without_word_ends(path)) is None
+
+
+def without_word_ends(path: str) -> str:
+    """The definition of a tokenizer without word ends."""
+    with open(os.path.join(os.path.dirname(path), "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
