@@ -85,7 +85,7 @@ class WordTokenizer:
         if self.size > _KNOWN:
             self.known, self.size = {}, 0
         new = [word for word in words if word not in self.known]
-        latin = list(filter(self.latin.covered.fullmatch, new)) if self.latin else []
+        latin = list(filter(self.latin.covers, new)) if self.latin else []
         self.known.update(zip(latin, self.latin.ids(latin) if latin else []))
         others = [word for word in new if word not in self.known]
         found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)

@@ -29,7 +29,10 @@ def _bytes_by_letter() -> dict[str, bytes]:
 
 
 class LatinWords:
-    """Ids of words within U+0021 to U+00FF that hold none of the tokenizer's added tokens."""
+    """Ids of words within U+0021 to U+00FF that hold none of the tokenizer's added tokens.
+
+    Words of over 200 letters aren't covered: merging them here could take time that grows with their square.
+    """
 
     def __init__(self, definition: dict):
         import tiktoken
@@ -40,7 +43,7 @@ class LatinWords:
         self.units = re.compile(pattern)
         added = "|".join(re.escape(token["content"]) for token in definition["added_tokens"])
         # Neither white space nor control characters, and no added token.
-        self.covered = re.compile((f"(?!.*(?:{added}))" if added else "") + "[!-~\xa1-\xff]+")
+        self.covers = re.compile((f"(?!.*(?:{added}))" if added else "") + "[!-~\xa1-\xff]{1,200}").fullmatch
         letters = _bytes_by_letter()
         ranks = {}
         for token, number in definition["model"]["vocab"].items():
@@ -59,9 +62,6 @@ class LatinWords:
         fitting = steps == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]
         return cls(parts) if fitting and parts["model"].get("end_of_word_suffix") == "</w>" else None
 
-    def covers(self, word: str) -> bool:
-        return self.covered.fullmatch(word) is not None
-
     def ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word as unsigned 32-bit numbers."""
         marked = self.units.sub(rf"\g<0>{_END}", _NEXT.join([*words, ""]).lower())
