@@ -26,7 +26,7 @@ from strata.plans.silver import DEFAULT_AS_OF
 from strata.runs.incremental import refresh_silver_customers
 from strata.runs.layers import star_steps
 from strata.sources import schemas
-from strata.sources.extracts import parse_text
+from strata.sources.extracts import with_parsed_text
 from strata.sources.schemas import Layout
 from strata.sources.tables import read_source
 from strata.sources.warehouse import Warehouse
@@ -110,32 +110,34 @@ def run_layer(audit: LoadAudit, layer: str, steps) -> dict[str, int]:
     return results
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
     """Lines of a comma-separated extract file (or folder of files) without
     the first line of each file, its header whatever it says, and empty lines.
 
     The separator is a character that text never holds, so a line stays
     whole; a file that holds it all the same fails.  Returns ``file_name``
-    (the full path) and ``line``.
+    (the full path) and ``line``.  With ``in_parts`` the files of a folder are
+    parts of one file, which has the folder's name.
     """
     lines = (spark.read.schema("line string").option("header", True).option("sep", "\x01").option("quote", "")
              .option("mode", "FAILFAST").csv(path))
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), "line").filter(F.col("line") != "")
+    file = F.col("_metadata.file_path")
+    name = F.regexp_replace(file, "/[^/]*$", "") if in_parts else file
+    return lines.select(name.alias("file_name"), "line").filter(F.col("line") != "")
 
 
 def load_bronze_table(warehouse: Warehouse, path: str, layout: Layout,
-                      max_bad_rows: int = MAX_BAD_ROWS) -> int:
+                      max_bad_rows: int = MAX_BAD_ROWS, in_parts: bool = False) -> int:
     """Load one extract into its bronze table.
 
     Fields bind by position to the declared types; a row with a wrong field
     count, an unparsable value or overlong text is set aside, with its file
     and the version that the load wrote.  If one file has more than
     ``max_bad_rows`` of them, that version is not published and the load
-    fails.  Without bad rows the files are read once.
+    fails.  Without bad rows the files are read once.  With ``in_parts`` the
+    files of a folder count as one.
     """
-    spark = warehouse.spark
-    reason, typed = parse_text(F.col("line"), layout)
-    parsed = read_extract(spark, path).select("file_name", "line", reason.alias("reason"), *typed)
+    parsed = with_parsed_text(read_extract(warehouse.spark, path, in_parts), F.col("line"), layout)
     seen = Observation(f"bad_{layout.name}_{uuid.uuid4().hex[:6]}")
     observed = parsed.observe(seen, F.count_if(F.col("reason").isNotNull()).alias("bad"))
     staged = warehouse.write_version("bronze", layout.name,
@@ -157,13 +159,14 @@ def extract_path(extract_dir: str, table: str) -> str:
 
 
 def load_bronze(warehouse: Warehouse, extract_dir: str, audit: LoadAudit | None = None,
-                max_bad_rows: int = MAX_BAD_ROWS) -> dict[str, int]:
+                max_bad_rows: int = MAX_BAD_ROWS, in_parts: bool = False) -> dict[str, int]:
     """Fully refresh the six bronze tables from ``<extract_dir>/<table>.csv``,
-    CRM first; stop and raise at the first failing table."""
+    CRM first; stop and raise at the first failing table.  With ``in_parts``
+    each of these is a folder that holds one extract in parts."""
     audit = audit or LoadAudit(warehouse)
     steps = [(layout.name,
               (lambda layout=layout: load_bronze_table(
-                  warehouse, extract_path(extract_dir, layout.name), layout, max_bad_rows)))
+                  warehouse, extract_path(extract_dir, layout.name), layout, max_bad_rows, in_parts)))
              for layout in schemas.BRONZE_LOAD_ORDER]
     return run_layer(audit, "bronze", steps)
 
@@ -208,11 +211,11 @@ def run_checks(warehouse: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF) -> int:
 
 
 def refresh_warehouse(warehouse: Warehouse, extract_dir: str,
-                      as_of: dt.datetime = DEFAULT_AS_OF) -> list[tuple[str, str, int]]:
+                      as_of: dt.datetime = DEFAULT_AS_OF, in_parts: bool = False) -> list[tuple[str, str, int]]:
     """Bronze load, silver load, gold publish and quality checks, in order.
     Returns ``(layer, table, rows)`` for every table written."""
     audit = LoadAudit(warehouse)
-    out = [("bronze", t, n) for t, n in load_bronze(warehouse, extract_dir, audit).items()]
+    out = [("bronze", t, n) for t, n in load_bronze(warehouse, extract_dir, audit, in_parts=in_parts).items()]
     out += [("silver", t, n) for t, n in load_silver(warehouse, None, as_of, audit).items()]
     out += [("gold", t, n) for t, n in publish_gold(warehouse, audit).items()]
     run_checks(warehouse, as_of)

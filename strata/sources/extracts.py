@@ -66,11 +66,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"))
 
 
-def _field_value(fields: Column, i: int) -> Column:
-    raw = F.try_element_at(fields, F.lit(i + 1))
-    return F.when(raw != "", raw)
-
-
 def _parsed(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.LongType, T.IntegerType)):
         return F.when(value.rlike(INTEGER_TEXT), value.try_cast(data_type))
@@ -90,23 +85,28 @@ def _fits(value: Column, parsed: Column, column: schemas.Column) -> Column:
     return value.isNull() | ok
 
 
-def parse_text(text: Column, layout: Layout) -> tuple[Column, list[Column]]:
-    """Verdict and typed values for one comma-separated line of ``layout``.
+def with_parsed_text(df: DataFrame, text: Column, layout: Layout) -> DataFrame:
+    """``df`` with ``reason`` and the typed columns of ``layout``, from one comma-separated line per row.
 
-    Returns ``(reason, typed)``: ``reason`` is NULL for a good line, else
-    ``field_count`` or ``bad_value``; ``typed`` holds one column per layout
-    column (NULL where the field is empty or does not parse).
+    ``reason`` is NULL for a good line, else ``field_count`` or ``bad_value``.
+    A typed column is NULL where the field is empty or does not parse.  Every
+    step builds on columns of the step before, so a line is split once and a
+    field is parsed once.
     """
-    fields = F.split(text, ",", -1)
-    cols = layout.columns
-    values = [_field_value(fields, i) for i in range(len(cols))]
-    parsed = [_parsed(v, c.type) for v, c in zip(values, cols)]
+    cols, kept = layout.columns, df.columns
+    values, parsed = [f"_value_{i}" for i in range(len(cols))], [f"_parsed_{i}" for i in range(len(cols))]
+    fields = df.select(*kept, F.split(text, ",", -1).alias("_fields"))
+    raw = fields.select(*kept, F.size("_fields").alias("_n"),
+                        *[F.try_element_at("_fields", F.lit(i + 1)).alias(v) for i, v in enumerate(values)])
+    filled = raw.select(*kept, "_n", *[F.nullif(F.col(v), F.lit("")).alias(v) for v in values])
+    typed = filled.select(*kept, "_n", *values,
+                          *[_parsed(F.col(v), c.type).cast(c.type).alias(p) for v, p, c in zip(values, parsed, cols)])
     values_ok = F.lit(True)
     for v, p, c in zip(values, parsed, cols):
-        values_ok = values_ok & _fits(v, p, c)
-    reason = (F.when(F.size(fields) != len(cols), F.lit(REASON_FIELD_COUNT))
+        values_ok = values_ok & _fits(F.col(v), F.col(p), c)
+    reason = (F.when(F.col("_n") != len(cols), F.lit(REASON_FIELD_COUNT))
               .when(~values_ok, F.lit(REASON_BAD_VALUE)))
-    return reason, [p.cast(c.type).alias(c.name) for p, c in zip(parsed, cols)]
+    return typed.select(*kept, reason.alias("reason"), *[F.col(p).alias(c.name) for p, c in zip(parsed, cols)])
 
 
 def parse_lines(lines: DataFrame, fmt: ExtractFormat, strip_carriage_return: bool = True) -> DataFrame:
@@ -118,12 +118,11 @@ def parse_lines(lines: DataFrame, fmt: ExtractFormat, strip_carriage_return: boo
     mine = lines.filter(F.col("file_name").startswith(fmt.file_prefix))
     line = F.col("line")
     text = F.regexp_replace(line, r"\r\z", "") if strip_carriage_return else line
-    verdict, typed = parse_text(text, fmt.layout)
-    is_data = (F.col("line_no") != 1) & (text != "")
-    reason = F.when(is_data, verdict)
-    out = mine.select("file_name", "line_no", "line", is_data.alias("is_data"),
-                      reason.alias("reason"), *typed)
-    return out.withColumn("is_bad", F.col("reason").isNotNull())
+    is_data = (F.col("line_no") != 1) & (F.col("_text") != "")
+    told = mine.select("file_name", "line_no", "line", text.alias("_text")).withColumn("is_data", is_data)
+    out = with_parsed_text(told, F.col("_text"), fmt.layout).drop("_text")
+    return (out.withColumn("reason", F.when(F.col("is_data"), F.col("reason")))
+            .withColumn("is_bad", F.col("reason").isNotNull()))
 
 
 def file_summary(parsed: DataFrame, fmt: ExtractFormat) -> DataFrame:

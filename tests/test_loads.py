@@ -176,6 +176,18 @@ def test_bad_rows_count_per_file(spark, tmp_path):
     assert wh.read("bronze", loads.REJECTED_TABLE).groupBy("file_name", "version").count().count() == 2
 
 
+def test_bad_rows_of_an_extract_in_parts_count_together(spark, tmp_path):
+    # made-up extract in two parts, each with six malformed rows
+    folder = tmp_path / "erp_loc_a101.csv"
+    folder.mkdir()
+    for name in ("part-0.csv", "part-1.csv"):
+        (folder / name).write_text("cid,cntry\n" + "CS-1,DE\n" + "oops\n" * 6)
+    wh = Warehouse.create(spark, "test_in_parts")
+    with pytest.raises(loads.LoadError, match="erp_loc_a101.csv: 12 rows"):
+        loads.load_bronze_table(wh, str(folder), schemas.ERP_LOC_A101, in_parts=True)
+    assert loads.load_bronze_table(wh, str(folder), schemas.ERP_LOC_A101, 12, in_parts=True) == 2
+
+
 def test_a_repeated_delivery_completes_an_interrupted_one(spark, monkeypatch):
     # made-up customer file; the first try stops after its rows are stored
     lines = spark.createDataFrame([("source_crm/cust_info_00001.csv", 0, x) for x in (
