@@ -45,14 +45,15 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, layout: Layout
     return reader.parquet(path)
 
 
-def extract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
+def extract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 500,
                         file_name_pattern: str = r"(source_[^/]+/[^/]+)$") -> DataFrame:
     """Lines of the extract files that land in a folder.
 
     Returns file_name (taken from the decoded file URI by
     ``file_name_pattern``, then URL-decoded, so a name may be an encoded
     folder name), block and line, for ``extracts.number_lines``.  A file's
-    lines all arrive in one micro-batch.
+    lines all arrive in one micro-batch.  Files that wait together share one,
+    since a batch costs seconds however small its files are.
     """
     root = landing_dir.rstrip("/") + "/"
     lines = (spark.readStream.option("recursiveFileLookup", True)

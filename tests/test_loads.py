@@ -208,6 +208,24 @@ def test_a_repeated_delivery_completes_an_interrupted_one(spark, monkeypatch):
     assert [wh.read(*t).count() for t in tables] == [1, 1, 1]
 
 
+def test_many_small_extract_files_share_a_batch(spark, tmp_path):
+    # made-up customer files; the third has too many malformed rows
+    for i in range(1, 6):
+        (tmp_path / f"source_crm/cust_info_{i}.csv").parent.mkdir(exist_ok=True)
+        rows = ["oops"] * 11 if i == 3 else [f"{i},CU{i},Ann,Lee,M,F,2024-01-01"]
+        (tmp_path / f"source_crm/cust_info_{i}.csv").write_text("\n".join([HEADER, *rows]) + "\n")
+    handle, batches = pipelines.extract_files_handler(wh := Warehouse.create(spark, "test_small_files")), []
+
+    def counted(batch, batch_id):
+        batches.append(batch_id)
+        handle(batch, batch_id)
+
+    pipelines.for_each_batch(pipelines.extract_file_stream(spark, str(tmp_path)), counted,
+                             str(tmp_path / "_checkpoint")).awaitTermination()
+    assert len(batches) == 1
+    assert sorted(r["cst_id"] for r in wh.read("bronze", "crm_cust_info_extracts").collect()) == [1, 2, 4, 5]
+
+
 def test_a_changed_layout_reads_back_exactly(spark):
     wh = Warehouse.create(spark, "test_layout")
     wh.publish("bronze", "places", spark.createDataFrame([("CS-1", "DE")], "cid string, cntry string"))
