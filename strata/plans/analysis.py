@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from strata.operators.ranks import score_columns
 from strata.sources.workspace import written
 
 BASKET_BLOCK = 500  # products of one order that a task pairs with the others at a time
+TASK_ROWS = 500_000  # sales lines that a task groups, on average
 
 
 def product_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -44,10 +46,15 @@ def product_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
         sales_amount.alias("sales_amount"), cost_amount.alias("cost_amount"), (sales_amount - cost_amount).alias("margin"))
 
 
-def known_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Rows of ``sales``, one per customer or per line, whose ``customer_id`` the CRM knows."""
-    ids = customers.select(F.col("cst_id").alias("customer_id")).distinct()
-    return sales.join(ids, "customer_id", "left_semi")
+def tasks_for(rows: DataFrame) -> int:
+    """Into how many tasks to deal ``rows``: well compressed ones would fill too few by their size in bytes."""
+    return max(1, math.ceil(rows.count() / TASK_ROWS))
+
+
+def known_buyers(sales: DataFrame, customers: DataFrame, tasks: int) -> DataFrame:
+    """Rows of ``sales``, at most a few hundred per customer, whose ``customer_id`` the CRM knows; dealt by customer."""
+    ids = customers.select(F.col("cst_id").alias("customer_id"))
+    return sales.repartition(tasks, "customer_id").join(ids, "customer_id", "left_semi")
 
 
 def customer_rfm(sales: DataFrame, customers: DataFrame, today: dt.date) -> DataFrame:
@@ -55,7 +62,7 @@ def customer_rfm(sales: DataFrame, customers: DataFrame, today: dt.date) -> Data
     totals = sales.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
         F.max("sls_order_dt").alias("last_order"), F.countDistinct(fold("sls_ord_num")).alias("orders"),
         F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("sales_amount"))
-    known = written(known_buyers(totals, customers).select(
+    known = written(known_buyers(totals, customers, tasks_for(sales)).select(
         "customer_id", F.unix_date("last_order").cast("bigint").alias("last_day"), "orders", "sales_amount"), "customer_totals")
     scores = score_columns(known, ["last_day", "orders", "sales_amount"])
     return known.select(
@@ -66,16 +73,17 @@ def customer_rfm(sales: DataFrame, customers: DataFrame, today: dt.date) -> Data
 
 def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers and sales by month of the first order and months since then."""
-    by_month = known_buyers(sales.filter("sls_order_dt IS NOT NULL").groupBy(
-        F.col("sls_cust_id").alias("customer_id"), F.trunc("sls_order_dt", "month").alias("month"))
-        .agg(F.sum("sls_sales").alias("amount")), customers)
-    first = by_month.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    tasks = tasks_for(sales)
+    by_month = (sales.filter("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL")
+                .select(F.col("sls_cust_id").alias("customer_id"), F.trunc("sls_order_dt", "month").alias("month"), "sls_sales")
+                .repartition(tasks, "customer_id", "month").groupBy("customer_id", "month").agg(F.sum("sls_sales").alias("amount")))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))  # one row per month
     later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
-    active = by_month.join(first, "customer_id").groupBy("cohort_month", later).agg(
+    active = known_buyers(by_month, customers, tasks).withColumn("cohort_month", cohort).groupBy("cohort_month", later).agg(
         F.count(F.lit(1)).alias("active_customers"), F.coalesce(F.sum("amount"), F.lit(0)).alias("sales_amount"))
-    cohorts = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))  # one row per month
-    return active.join(cohorts, "cohort_month").select(
-        "cohort_month", "months_later", "cohort_customers", "active_customers", "sales_amount")
+    # All customers of a cohort are active in its first month.
+    everyone = F.max(F.when(F.col("months_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_later", everyone.alias("cohort_customers"), "active_customers", "sales_amount")
 
 
 def companion_products(sales: DataFrame, first: int = 5) -> DataFrame:

@@ -3,10 +3,12 @@ row-level, filters and column pruning reach the scans."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from strata.operators.incremental import rows_after_mark
-from strata.plans import gold, silver
+from strata.plans import analysis, gold, silver
 from strata.runs import checks, layers
 from strata.runs.layers import silver_frames
 from strata.sources.tables import read_source
@@ -78,3 +80,23 @@ def test_checks_read_only_their_tables(spark, small_dir, monkeypatch, check, exp
     monkeypatch.setattr(checks, "read_source", read)
     check(spark, small_dir).collect()
     assert seen == expected
+
+
+@pytest.mark.parametrize("report", ["customer_retention"])
+def test_tasks_of_customer_reports_grow_with_the_lines(spark, monkeypatch, report):
+    # made-up sales: ten customers order once a month for ten months
+    monkeypatch.setattr(analysis, "TASK_ROWS", 10)
+    sales = spark.range(100).selectExpr(
+        "id % 10 sls_cust_id", "concat('SO', id) sls_ord_num", "add_months(date '2025-01-15', int(id div 10)) sls_order_dt",
+        "int(id % 10) sls_sales")
+    customers = spark.range(9).selectExpr("id cst_id")
+    dealt = []
+    known = analysis.known_buyers
+    monkeypatch.setattr(analysis, "known_buyers", lambda rows, *rest: dealt.append(rows) or known(rows, *rest))
+    if report == "customer_retention":
+        got = {tuple(r)[1:] for r in analysis.customer_retention(sales, customers).collect()}
+        assert got == {(later, 9, 9, 36) for later in range(10)}
+    else:
+        got = {tuple(r)[:4] for r in analysis.customer_rfm(sales, customers, dt.date(2025, 10, 16)).collect()}
+        assert got == {(c, 1, 10, 10 * c) for c in range(9)}
+    assert dealt[0].rdd.getNumPartitions() == 10
