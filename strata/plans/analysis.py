@@ -14,6 +14,7 @@ from strata.sources.workspace import written
 
 BASKET_BLOCK = 500  # products of one order that a task pairs with the others at a time
 TASK_ROWS = 500_000  # sales lines that a task groups, on average
+ORDER_SLOTS = 16  # tasks that may share the orders of one customer
 
 
 def product_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -58,12 +59,22 @@ def known_buyers(sales: DataFrame, customers: DataFrame, tasks: int) -> DataFram
 
 
 def customer_rfm(sales: DataFrame, customers: DataFrame, today: dt.date) -> DataFrame:
-    """Days since the last order, orders and sales of every known customer, each with a score from 1 to 5."""
-    totals = sales.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
-        F.max("sls_order_dt").alias("last_order"), F.countDistinct(fold("sls_ord_num")).alias("orders"),
-        F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("sales_amount"))
-    known = written(known_buyers(totals, customers, tasks_for(sales)).select(
-        "customer_id", F.unix_date("last_order").cast("bigint").alias("last_day"), "orders", "sales_amount"), "customer_totals")
+    """Days since the last order, orders and sales of every known customer, each with a score from 1 to 5.
+
+    A customer's orders are dealt into slots, so that many tasks share those of a very large one.
+    """
+    tasks = tasks_for(sales)
+    order = fold("sls_ord_num")
+    by_order = (sales.filter("sls_cust_id IS NOT NULL")
+                .select(F.col("sls_cust_id").alias("customer_id"), order.alias("order"),
+                        F.pmod(F.xxhash64(order), F.lit(ORDER_SLOTS)).alias("slot"), "sls_order_dt", "sls_sales")
+                .repartition(tasks, "customer_id", "slot").groupBy("customer_id", "slot", "order")
+                .agg(F.max("sls_order_dt").alias("last_order"), F.sum("sls_sales").alias("amount")))
+    by_slot = by_order.groupBy("customer_id", "slot").agg(
+        F.max("last_order").alias("last_order"), F.count("order").alias("orders"), F.sum("amount").alias("amount"))
+    known = written(known_buyers(by_slot, customers, tasks).groupBy("customer_id").agg(
+        F.unix_date(F.max("last_order")).cast("bigint").alias("last_day"), F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("sales_amount")), "customer_totals")
     scores = score_columns(known, ["last_day", "orders", "sales_amount"])
     return known.select(
         "customer_id", (F.unix_date(F.lit(today)) - F.col("last_day")).cast("int").alias("recency_days"), "orders", "sales_amount",

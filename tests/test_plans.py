@@ -82,7 +82,7 @@ def test_checks_read_only_their_tables(spark, small_dir, monkeypatch, check, exp
     assert seen == expected
 
 
-@pytest.mark.parametrize("report", ["customer_retention"])
+@pytest.mark.parametrize("report", ["customer_retention", "customer_rfm"])
 def test_tasks_of_customer_reports_grow_with_the_lines(spark, monkeypatch, report):
     # made-up sales: ten customers order once a month for ten months
     monkeypatch.setattr(analysis, "TASK_ROWS", 10)
