@@ -21,7 +21,8 @@ from strata.llm.components import connected_components
 from strata.llm.corpus import ROW, stored
 
 _BANDS, _BAND = 10, 3  # bands, and values in each
-_COMMON = 0.4  # share of documents from which a shingle weighs less; more than one group of copies may hold
+_COMMON = 0.01  # share of documents from which a shingle weighs less
+_FEW = 10  # documents that are too few to call a shingle common
 _SMALL = 64  # texts in a band up to which pairs of them become rows
 _GROUP = 1_000  # texts of a band that one task gets when bands are joined, on average
 _TOGETHER = 512  # texts of a larger band that one task compares with as many others
@@ -29,6 +30,7 @@ _WINDOW = 4_000_000  # shingles counted together in one task
 _BLOCK = 1 << 20  # bytes of text hashed together
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_FAMILY = np.random.default_rng(11).integers(1 << 62, 1 << 63, 8, np.uint64) | np.uint64(1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -90,7 +92,7 @@ class ShingleWeights:
     """Inverse document frequencies of the common shingles; all others weigh ``rare``."""
     hashes: np.ndarray
     weights: np.ndarray
-    rare: float = float(np.log(1 / _COMMON))
+    rare: float = 1.0
 
     def bag(self, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of a text in order, and their TF-IDF weights."""
@@ -117,42 +119,63 @@ class ShingleWeights:
         return float(shared / max(weights_a.sum() + weights_b.sum() - shared, 1e-9))
 
 
-def common_shingles(texts: DataFrame) -> ShingleWeights:
-    """Counts shingles over all documents and weighs those that 40% of them hold, or more.
+def _families(runs: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct shingles of each family of texts that have much in common, from those of each text.
+
+    A text belongs with those that share the most frequent of its least hashes.
+    """
+    least = np.array([(run * _FAMILY[:, None]).min(axis=1) for run in runs])
+    _, at, n = np.unique(least, return_inverse=True, return_counts=True)
+    at = at.reshape(least.shape)
+    family = at[np.arange(len(runs)), n[at].argmax(axis=1)]
+    order = np.argsort(family, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(family[order])) + 1)
+    return [runs[g[0]] if len(g) == 1 else np.unique(np.concatenate([runs[i] for i in g])) for g in groups]
 
-    Less common ones all weigh the same; else a large group of copies would
-    make its own shingles light, and its near-copies seem different.  Each
-    task counts windows of documents and passes on what at least a quarter of
-    that share of them hold, so no count is short by more.  Ten times
-    the shingles of a mean document bounds what any window passes on.
+
+def common_shingles(texts: DataFrame) -> ShingleWeights:
+    """Inverse document frequencies, counted over all documents.
+
+    Texts that have much in common count as one; else a large group of copies
+    would make its own shingles light, and its near-copies seem different.
+    Shingles that 1% of the documents hold, or fewer, weigh as if 1% did.
+    Each task counts windows of documents and passes on what at least a
+    quarter of that share of them hold, so no count is short by more.  Four
+    hundred times the shingles of a mean document bounds what a window passes on.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs: list[np.ndarray] = []
-        docs = size = 0
+        size = 0
 
         def passed_on() -> pd.DataFrame:
-            found, n = np.unique(np.concatenate(runs), return_counts=True)
-            often = n >= _COMMON / 4 * docs
-            return pd.DataFrame({"shingle": found[often].view(np.int64), "n": n[often]})
+            families = _families(runs)
+            found, n = np.unique(np.concatenate(families), return_counts=True)
+            often = n >= _COMMON / 4 * len(families)
+            # The row without a shingle says how many there are in all.
+            return pd.DataFrame({"shingle": pd.array([None, *found[often].view(np.int64)], "Int64"),
+                                 "n": np.append(len(families), n[often])})
 
         for batch in batches:
             for run in shingles(batch["text"]):
-                runs.append(np.unique(run))
-                docs, size = docs + 1, size + len(runs[-1])
+                if len(run):
+                    runs.append(np.unique(run))
+                    size += len(runs[-1])
                 if size >= _WINDOW:
                     yield passed_on()
-                    runs, docs, size = [], 0, 0
+                    runs, size = [], 0
         if runs:
             yield passed_on()
 
-    n = texts.count()
-    counted = (texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-               .filter(F.col("n") > _COMMON * n).toPandas())
+    passed = stored(texts.select("text").mapInPandas(count, "shingle long, n long"), "shingle-counts")
+    total = passed.filter("shingle IS NULL").agg(F.sum("n")).first()[0] or 0
+    least = max(_COMMON * total, _FEW)
+    counted = (passed.filter("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
+               .filter(F.col("n") > least).toPandas())  # at most a hundred times the shingles of a mean document
     hashes = counted["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     # A shingle that every document holds still weighs a little.
-    idf = np.log((n + 1) / counted["n"].to_numpy(np.float64)) if n else np.zeros(0)
-    return ShingleWeights(hashes[order], np.maximum(idf, 0.01)[order])
+    idf = np.log1p(total / counted["n"].to_numpy(np.float64))
+    return ShingleWeights(hashes[order], idf[order], float(np.log1p(max(total, 1) / least)))
 
 
 class Sampler:

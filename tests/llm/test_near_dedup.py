@@ -9,7 +9,7 @@ import pytest
 
 from strata.llm import near_dedup
 from strata.llm.components import connected_components
-from strata.llm.near_dedup import Sampler, ShingleWeights, near_duplicates, shingles
+from strata.llm.near_dedup import Sampler, ShingleWeights, common_shingles, near_duplicates, shingles
 from tests.llm.documents import frame, odd_rows, prose
 
 
@@ -80,6 +80,17 @@ def test_pairs_around_a_passage_that_hundreds_of_texts_share(spark):
     assert {(c, i) for i, c in got.items() if c != i} == similar
 
 
+def test_shingles_weigh_by_how_many_independent_texts_hold_them(spark):
+    notice = prose(1, 12)
+    rows = [(i, f"{prose(i + 10, 80)} {notice}" if i < 60 else prose(i + 10, 80), None) for i in range(600)]
+    copied = prose(5_000, 200)
+    rows += [(i, _edited(copied, 1, i), None) for i in range(1_000, 1_200)]
+    weights = common_shingles(frame(spark, rows).coalesce(1))
+    of_notice, of_copies, others = (weights.bag(run)[1] for run in shingles(pd.Series([notice, copied, prose(20_000, 80)])))
+    assert (others == weights.rare).all() and (of_copies > 0.9 * weights.rare).all()
+    assert (of_notice < 0.7 * weights.rare).all()
+
+
 def test_components(spark):
     links = [(1, 2), (2, 3), (9, 3), (5, 6), (7, 7), (6, 5)] + [(100 + i, 101 + i) for i in range(40)] + [(500, 501 + i) for i in range(200)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
